@@ -67,6 +67,13 @@ def nfc(c) -> Column:
     Text made only of Latin-1 characters is already in NFC, so only values with
     a character above U+00FF travel to Python; the rest stay on the JVM.
     """
+    from pyspark.sql import SparkSession
+
+    from autolot.session import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     c = _col(c)
     needs = c.rlike("[^\\x{00}-\\x{ff}]")
     return F.coalesce(nfc_udf(F.when(needs, c)), c)

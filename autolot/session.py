@@ -67,3 +67,34 @@ def job_dir(spark: SparkSession, name: str) -> str:
     if not base:
         raise ValueError("spark.checkpoint.dir is not set; pass an explicit output folder")
     return f"{base.rstrip('/')}/autolot/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    The Python steps (NFC, HTML parsing, grouped state) run on executors; the
+    package is zipped on the driver and distributed with ``addPyFile``, as
+    ``--py-files`` would.
+    """
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    out_dir = tempfile.mkdtemp(prefix="autolot-pkg-")
+    archive = os.path.join(out_dir, "autolot.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
