@@ -43,9 +43,15 @@ def title_case(c) -> Column:
     the first character of a piece is upper-cased and the rest lower-cased.
     """
     pieces = F.split(_col(c), _UNCASED_BOUNDARY, -1)
-    titled = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
-    )
+    def piece(p):
+        head = F.substring(p, 1, 1)
+        # Title case differs from upper case for the sharp s ("Ss", not "SS")
+        # and for the four Latin digraphs (title forms U+01C5, U+01C8, U+01CB, U+01F2).
+        head = F.when(head == "ß", F.lit("Ss")).otherwise(
+            F.translate(F.upper(head), "\u01c4\u01c7\u01ca\u01f1", "\u01c5\u01c8\u01cb\u01f2"))
+        return F.concat(head, F.lower(F.substring(p, 2, 1 << 30)))
+
+    titled = F.transform(pieces, piece)
     return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(F.array_join(titled, ""))
 
 
