@@ -23,9 +23,10 @@ FALSE_TEXT = ["false", "0", "no", "off", "f", "n"]
 
 
 def _field(v: Column, name: str) -> tuple[Column, Column, Column]:
-    """(variant of the key, its JSON type, whether the key is present)."""
-    x = F.variant_get(v, f"$.{name}", "variant")
-    return x, F.schema_of_variant(x), x.isNotNull()
+    """(variant of the key, its JSON type, whether the key is present), read
+    from the per-key columns that ``conform_lines`` extracts once."""
+    x = F.col(f"_x_{name}")
+    return x, F.col(f"_t_{name}"), x.isNotNull()
 
 
 def _numeric(t: Column) -> Column:
@@ -81,9 +82,15 @@ def conform_lines(lines: DataFrame) -> DataFrame:
     v = F.try_parse_json(line)
     corrupt = (v.isNull() | line.startswith("\ufeff")
                | ~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
-    parsed = lines.select("path", "line_no", "line", F.when(~corrupt, v).alias("_v"),
+    parsed = lines.select("path", "line_no", F.when(~corrupt, v).alias("_v"),
                           corrupt.alias("corrupt"))
-    v = F.col("_v")
+    # Each key is extracted and typed once, in its own projection, so the
+    # conversions below stay small expressions.
+    keys = [F.variant_get("_v", f"$.{name}", "variant").alias(f"_x_{name}") for name, _ in LISTING_FIELDS]
+    parsed = parsed.select("path", "line_no", "corrupt", *keys)
+    parsed = parsed.select("*", *[F.schema_of_variant(f"_x_{name}").alias(f"_t_{name}")
+                                  for name, _ in LISTING_FIELDS])
+    v = None
     cols, errors = [], []
     for name, dtype in LISTING_FIELDS:
         x, _, present = _field(v, name)
