@@ -95,10 +95,18 @@ def extract_page_features(pages: DataFrame, runs: DataFrame,
     it has one row per crawl run, broadcast behind a size check.
     ``profiles`` maps a source to its page profile (default: the built-in one).
     """
-    ship_package(pages.sparkSession)
+    spark = pages.sparkSession
+    ship_package(spark)
     seeds = runs.select("run_id", "seed_url")
-    with_seed = join_small(pages.select("seq", "source", "run_id", "url", "fetched_at", "body"),
-                           seeds, "run_id", "left")
+    pages = pages.select("seq", "source", "run_id", "url", "fetched_at", "body")
+    if not pages.isStreaming:
+        # Parsing is CPU-bound Python: a scan that arrives in fewer partitions
+        # than the cluster has cores is spread out first.  A large archive has
+        # many files and row groups, so there the pages are never shuffled.
+        cores = spark.sparkContext.defaultParallelism
+        if pages.rdd.getNumPartitions() < cores:
+            pages = pages.repartition(cores)
+    with_seed = join_small(pages, seeds, "run_id", "left")
     return with_seed.mapInArrow(_extract_batches(profiles or {}), PAGE_FEATURES_SCHEMA)
 
 

@@ -78,7 +78,9 @@ def reprocess_exports(lines: DataFrame, as_of_year: int = AS_OF_YEAR) -> tuple[D
     map-side combining, so a listing repeated across many files shuffles once
     per partition, not once per line.
     """
-    conformed = conform_lines(lines.dropDuplicates(["path", "line_no"]))
+    # Written once to the checkpoint folder: the per-field conversions are then
+    # read as plain columns instead of being inlined into every later rule.
+    conformed = conform_lines(lines.dropDuplicates(["path", "line_no"])).checkpoint()
     corrupt = conformed.filter("corrupt").select("path", "line_no")
     rows = normalise_exported(conformed.filter(~F.col("corrupt")))
     valid = rows.filter((F.size("type_errors") == 0) & (F.size(listing_errors(as_of_year)) == 0))

@@ -136,7 +136,7 @@ def link_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Follow pagination from each seed and list the distinct detail links;
     the links table is written per source and run."""
     runs = _runs(spark, base_dir)
-    _, links = discover_links(_features(spark, base_dir), runs)
+    _, links = discover_links(_features(spark, base_dir).checkpoint(), runs)
     links = links.checkpoint()
     write_partitioned(links.join(runs.select("run_id", "source"), "run_id"),
                       job_dir(spark, "links"), "parquet")
@@ -144,7 +144,7 @@ def link_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def empty_index_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    pages = _features(spark, base_dir)
+    pages = _features(spark, base_dir).checkpoint()
     numbered, _ = discover_links(pages, _runs(spark, base_dir))
     return (numbered.join(pages.select("run_id", "url", "n_cards"), ["run_id", "url"])
             .filter(F.col("n_cards") == 0).select("run_id", "url", "page_no"))
