@@ -50,6 +50,7 @@ def number_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
     max_cap = caps.agg(F.max("cap")).first()[0] or 0
     rounds = math.ceil(math.log2(max_cap)) if max_cap > 1 else 0
     step = 1
+    known = None
     for _ in range(rounds):
         ext = (reached.alias("r").join(jumps.alias("j"), (F.col("r.run_id") == F.col("j.run_id"))
                                        & (F.col("r.url") == F.col("j.src")))
@@ -61,6 +62,12 @@ def number_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
                    .filter(F.col("d") < F.col("cap"))
                    .groupBy("run_id", "url").agg(F.min("d").alias("d"))
                    .checkpoint())
+        # First-visit distances along a chain are contiguous, so a round that
+        # numbers no new page means no page lies further along any chain.
+        count = reached.count()
+        if count == known:
+            break
+        known = count
         jumps = (jumps.alias("a").join(jumps.alias("b"), (F.col("a.run_id") == F.col("b.run_id"))
                                        & (F.col("a.dst") == F.col("b.src")))
                  .select(F.col("a.run_id").alias("run_id"), F.col("a.src").alias("src"),
