@@ -36,12 +36,16 @@ def first_wins(checked: DataFrame, key: list[str] | None = None, seq: str = "seq
     """
     key = key or LISTING_KEY
     valid = F.col("outcome") == "valid"
-    parts = [valid] + [F.col(k) for k in key[:-1]] + [
-        F.when(valid, F.col(key[-1])), F.when(~valid, F.col(seq))]
-    w = Window.partitionBy(*parts).orderBy(seq)
-    resolved = (checked
-                .withColumn("_prev_seq", F.lag(seq).over(w))
-                .withColumn("_first_seq", F.first(seq).over(w)))
+    # Partition keys as plain columns, so both window functions share one
+    # exchange and one sort.
+    keyed = checked.withColumns({
+        "_pv": valid,
+        "_pk": F.when(valid, F.col(key[-1])),
+        "_ps": F.when(~valid, F.col(seq)),
+    })
+    w = Window.partitionBy("_pv", *key[:-1], "_pk", "_ps").orderBy(seq)
+    resolved = keyed.select("*", F.lag(seq).over(w).alias("_prev_seq"),
+                            F.first(seq).over(w).alias("_first_seq")).drop("_pv", "_pk", "_ps")
     resolved = resolved.filter(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col(seq)))
     outcome = (F.when(~valid, F.lit("invalid"))
                .when(F.col(seq) == F.col("_first_seq"), F.lit("kept"))
