@@ -12,7 +12,6 @@ FUEL_TYPES = ["Petrol", "Diesel", "Gasoline", "Hybrid", "Electric", "GPL", "Unkn
 GEARBOX_TYPES = ["Manual", "Automatic", "Semi-Automatic", "Electric", "Unknown"]
 SELLER_TYPES = ["Private", "Dealer", "Unknown"]
 CONDITIONS = ["Great", "Good", "Fair", "Poor", "Unknown"]
-SOURCES = ["Automobile_tn", "Tayara_tn", "Banioula_tn", "Facebook"]
 
 _S, _I, _D, _B, _T = StringType(), IntegerType(), DoubleType(), BooleanType(), TimestampType()
 
