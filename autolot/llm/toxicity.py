@@ -10,7 +10,6 @@ two. A hit inside a quotation counts less than one in the author's own words.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,9 +23,13 @@ from autolot.session import ship_package
 
 STEM_LETTERS, PREFIX_LETTERS, FUZZY_LETTERS = 4, 10, 5
 QUOTES, QUOTE_WINDOW, QUOTED_WEIGHT = "\"«»“”„‟", 80, 0.3
-WORD_END = "$"
+WORD_END, CONTEXT = "$", 10
 #: G squared from which chance no longer explains a term, for some ten thousand terms.
-LEAST_EVIDENCE = 20
+LEAST_EVIDENCE = 30
+#: Abusive words recur: a lexicon entry stands in so large a part of the toxic texts, each time in other words.
+LEAST_SHARE = 0.01
+#: Weaker hits than this factor (as log odds) say nothing.
+LEAST_WEIGHT = 2.0
 
 
 class LexiconAutomaton:
@@ -165,7 +168,7 @@ def choose_entries(terms: dict[str, tuple[int, int]], toxic: int, clean: int) ->
     taken. It is a whole word if most texts have it as one, else a stem.
     """
     strong = {t: n for t, (n, m) in terms.items()
-              if n / toxic > 10 * m / clean and _evidence(n, m, toxic, clean) >= LEAST_EVIDENCE}
+              if n >= LEAST_SHARE * toxic and n / toxic > 10 * m / clean and _evidence(n, m, toxic, clean) >= LEAST_EVIDENCE}
     entries: list[tuple[str, bool]] = []
     for term in sorted((t for t in strong if not t.endswith(WORD_END)), key=lambda t: (len(t), t)):
         longer = max((n for t, n in strong.items() if len(t) == len(term) + 1 and t.startswith(term)
@@ -213,29 +216,33 @@ def train_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text",
         return ToxicityModel(None, {}, math.log(totals[1] / totals[0]))
     automaton = spark.sparkContext.broadcast(LexiconAutomaton(entries))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, labels = [t.lower() for t in batch.column(0).to_pylist()], batch.column(1).to_pylist()
+            hits = {}
             for lo, hi in _groups(texts):
-                hits = {(i, entry, edits) for i, _, entry, edits in automaton.value.hits(texts[lo:hi])}
-                seen.update((entry, edits, labels[lo + i]) for i, entry, edits in hits)
-        yield pa.RecordBatch.from_pylist(
-            [{"entry": e, "edits": d, "label": x, "n": n} for (e, d, x), n in seen.items()],
-            pa.schema([("entry", "i4"), ("edits", "i4"), ("label", "i4"), ("n", "i8")]))
-
-    seen: Counter = Counter()
-    for r in sample.mapInArrow(count, "entry int, edits int, label int, n long").collect():
-        seen[r["entry"], r["edits"], r["label"]] += r["n"]
-    # A misspelling too rare in the sample takes half the weight of its word.
+                for i, place, entry, edits in automaton.value.hits(texts[lo:hi]):
+                    hits[lo + i, entry, edits] = texts[lo + i][max(0, place - CONTEXT):place]
+            yield pa.RecordBatch.from_pylist(
+                [{"entry": entry, "edits": edits, "label": labels[i], "context": context}
+                 for (i, entry, edits), context in hits.items()],
+                pa.schema([("entry", "i4"), ("edits", "i4"), ("label", "i4"), ("context", "string")]))
+
+    seen = {(r["entry"], r["edits"], r["label"]): (r["n"], r["contexts"]) for r in sample.mapInArrow(
+        find, "entry int, edits int, label int, context string").groupBy("entry", "edits", "label").agg(
+        F.count("*").alias("n"), F.count_distinct("context").alias("contexts")).collect()}
+    # Copies of a toxic text repeat all its words, but in one context.
+    kept = [i for i in range(len(entries)) if seen.get((i, 0, 1), (0, 0))[1] >= max(3, LEAST_SHARE * toxic)]
     weights = {}
-    for entry, (text, _) in enumerate(entries):
+    for place, entry in enumerate(kept):
         for edits in (0, 1):
-            n, m = seen[entry, edits, 1], seen[entry, edits, 0]
+            n, m = (seen.get((entry, edits, label), (0, 0))[0] for label in (1, 0))
             weight = math.log((n + 0.5) / (toxic + 1)) - math.log((m + 0.5) / (clean + 1))
-            weight = weights[entry, 0] / 2 if edits and n + m < 3 else weight
-            weights[entry, edits] = min(max(weight, 0.0), 8.0)
-    return ToxicityModel(automaton.value, weights, math.log(totals[1] / totals[0]))
+            if edits and n + m < 3:  # too rare to tell: half the weight of the word itself
+                weight = weights.get((place, 0), 0.0) / 2
+            if weight >= LEAST_WEIGHT:
+                weights[place, edits] = min(weight, 8.0)
+    return ToxicityModel(LexiconAutomaton([entries[i] for i in kept]), weights, math.log(totals[1] / totals[0]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
