@@ -26,7 +26,7 @@ def streaming_first_wins_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     out = job_dir(spark, "first-wins")
     ingest.run_first_wins(spark, read_table_stream(spark, base_dir, "listing_items"), out,
                           f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/first_wins")
+    return spark.read.parquet(f"{out}/first_wins").drop("batch_id")
 
 
 def running_validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:

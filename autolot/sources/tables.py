@@ -26,12 +26,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Read one raw table as a file stream: every new Parquet file named for the
-    table in ``base_dir`` (``<name>.parquet`` or ``<name>-*.parquet``) is a new
-    arrival."""
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    table in ``base_dir`` (``<name>.parquet`` or ``<name>-*.parquet``), or in a
+    folder of such a name, is a new arrival.  A micro-batch takes at most
+    ``max_files_per_trigger`` files, so a long backlog is worked off in parts."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}*.parquet")

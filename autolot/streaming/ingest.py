@@ -1,141 +1,118 @@
 """Structured Streaming ingest of listing items and fetches.
 
-Items stream in ``seq`` order.  Validation is a stateless projection; first-wins
-deduplication keeps its seen-key state in the checkpoint with
-``applyInPandasWithState``: per key it remembers the kept ``seq`` and the
-highest ``seq`` seen, so a key emitted once is never emitted again and rows
-repeated across batches or restarts count once.  Each micro-batch's outputs
-are written under a folder named for its batch id with overwrite, so a batch
-replayed after a failure rewrites the same files: exactly-once end to end.
+Each micro-batch is resolved with the batch job's own operators.  What has
+arrived before is remembered in a table inside the checkpoint, one narrow row per
+item, split by run: a batch reads only the runs it touches.  An item counts once
+however often it is delivered, in whatever order.  A key that was exported stays
+with that item; should one with a lower ``seq`` arrive later, it is a duplicate.
+Every output of a batch goes to a folder named for its batch id with overwrite,
+so a batch replayed after a failure rewrites the same files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from autolot.operators import fetchlog
+from autolot.operators.dedup import LISTING_KEY, first_wins
 from autolot.operators.validate import with_errors
 from autolot.plans.items import as_listing_record, json_object
-from autolot.schema import LISTING_ITEMS_SCHEMA
-from autolot.session import ship_package
-
-STATE_SCHEMA = StructType([StructField("kept_seq", LongType()), StructField("max_seq", LongType())])
-_GROUP = ["_valid", "run_id", "source", "_gkey"]
-
-
-def _outcome_schema(input_schema: StructType) -> StructType:
-    return StructType(list(input_schema.fields)
-                      + [StructField("outcome", StringType()), StructField("kept_seq", LongType())])
-
-
-def _resolve_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Outcomes of one key's new rows in this batch, given the remembered state."""
-    valid = bool(key[0])
-    kept_seq, max_seq = (state.get if state.exists else (None, None))
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return
-    df = pd.concat(frames, ignore_index=True).drop_duplicates("seq").sort_values("seq")
-    if max_seq is not None:
-        df = df[df["seq"] > max_seq]
-    if df.empty:
-        return
-    if valid:
-        if kept_seq is None:
-            kept_seq = int(df["seq"].iloc[0])
-        outcome = ["kept" if s == kept_seq else "duplicate" for s in df["seq"]]
-        df = df.assign(outcome=outcome,
-                       kept_seq=[None if o == "kept" else kept_seq for o in outcome])
+from autolot.sources.tables import read_table_stream
+
+SEEN_SCHEMA = "seq long, source string, listing_id string, outcome string, batch_id long, run_id string"
+COUNTS = ("validated", "invalid", "duplicate", "written")
+
+
+def resolve_batch(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """Outcomes (kept, duplicate, invalid) of the items not in ``seen``, which
+    holds the earlier items of the same runs with their outcomes."""
+    fresh = first_wins(batch.join(seen.select("seq"), "seq", "left_anti"))
+    taken = seen.filter("outcome = 'kept'").select(*LISTING_KEY, F.col("seq").alias("_taken"))
+    late = (F.col("outcome") != "invalid") & F.col("_taken").isNotNull()
+    return (fresh.join(taken, LISTING_KEY, "left")
+            .withColumns({"outcome": F.when(late, "duplicate").otherwise(F.col("outcome")),
+                          "kept_seq": F.when(late, F.col("_taken")).otherwise(F.col("kept_seq"))})
+            .select(*fresh.columns))
+
+
+def _resolved(batch: DataFrame, batch_id: int, checkpoint: str, as_of_year: int) -> DataFrame:
+    """Resolve a micro-batch, write it beside the checkpoint's logs and remember its items."""
+    spark = batch.sparkSession
+    arrived = f"{checkpoint}/arrived/batch_id={batch_id}"
+    with_errors(batch, as_of_year).write.mode("overwrite").parquet(arrived)
+    items = spark.read.parquet(arrived)
+    runs = [r.run_id for r in items.select("run_id").distinct().collect()]
+    seen_path = f"{checkpoint}/seen"
+    if batch_id:
+        seen = (spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
+                .filter(F.col("run_id").isin(runs) & (F.col("batch_id") < batch_id)))
     else:
-        df = df.assign(outcome="invalid", kept_seq=None)
-    state.update((kept_seq, int(df["seq"].max())))
-    df["kept_seq"] = df["kept_seq"].astype("Int64")
-    yield df
-
-
-def item_outcome_stream(items: DataFrame, as_of_year: int = 2024) -> DataFrame:
-    """Streaming outcomes (kept, duplicate, invalid) of arriving items, with
-    the seen-key state kept in the query's checkpoint."""
-    ship_package(items.sparkSession)
-    checked = with_errors(items, as_of_year)
-    valid = F.col("outcome") == "valid"
-    keyed = (checked
-             .withColumn("_valid", valid)
-             .withColumn("_gkey", F.when(valid, F.col("listing_id")).otherwise(F.col("seq").cast("string")))
-             .drop("errors", "outcome"))
-    out_schema = _outcome_schema(keyed.schema)
-    return keyed.groupBy(*_GROUP).applyInPandasWithState(
-        _resolve_group, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        seen = spark.createDataFrame([], SEEN_SCHEMA)
+    outcomes = f"{checkpoint}/outcomes/batch_id={batch_id}"
+    resolve_batch(items, seen).write.mode("overwrite").parquet(outcomes)
+    resolved = spark.read.schema(items.schema.add("kept_seq", "long")).parquet(outcomes)
+    (resolved.select("seq", "source", "listing_id", "outcome", "run_id").write.mode("overwrite")
+     .partitionBy("run_id").parquet(f"{seen_path}/batch_id={batch_id}"))
+    return resolved
 
 
 def _write_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Write one micro-batch's exports and updated counts under its batch id."""
-    batch = batch.persist()
+    """Write one micro-batch's exports and the updated counts under its batch id."""
     part = f"batch_id={batch_id}"
     kept = as_listing_record(batch.filter(F.col("outcome") == "kept"))
     kept.write.mode("overwrite").parquet(f"{out_dir}/kept/{part}")
     lines = kept.select(F.col("source").alias("site"), "run_id", json_object(kept).alias("value"))
     (lines.write.mode("overwrite").partitionBy("site", "run_id").option("compression", "none")
      .text(f"{out_dir}/export/{part}"))
-    delta = batch.groupBy("source", "run_id").agg(
+    totals = batch.groupBy("source", "run_id").agg(
         F.count(F.lit(1)).alias("validated"),
         F.count_if(F.col("outcome") == "invalid").alias("invalid"),
         F.count_if(F.col("outcome") == "duplicate").alias("duplicate"),
         F.count_if(F.col("outcome") == "kept").alias("written"),
     )
-    delta.write.mode("overwrite").parquet(f"{out_dir}/count_deltas/{part}")
-    batch.unpersist()
-    # Updated running totals of this batch: one row per (source, run) seen so far.
-    spark = kept.sparkSession
-    totals = running_totals(spark, out_dir, upto_batch=batch_id)
+    if batch_id:
+        before = batch.sparkSession.read.parquet(f"{out_dir}/count_totals/batch_id={batch_id - 1}")
+        totals = totals.unionByName(before).groupBy("source", "run_id").agg(
+            *[F.sum(c).alias(c) for c in COUNTS])
     totals.write.mode("overwrite").parquet(f"{out_dir}/count_totals/{part}")
 
 
-def running_totals(spark: SparkSession, out_dir: str, upto_batch: int | None = None) -> DataFrame:
-    """Counts per source and run summed over the micro-batches written so far
-    (up to ``upto_batch`` when given)."""
-    deltas = spark.read.parquet(f"{out_dir}/count_deltas")
-    if upto_batch is not None:
-        deltas = deltas.filter(F.col("batch_id") <= upto_batch)
-    return deltas.groupBy("source", "run_id").agg(
-        *[F.sum(c).alias(c) for c in ("validated", "invalid", "duplicate", "written")])
-
+def running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Counts per source and run as of the last micro-batch."""
+    totals = spark.read.parquet(f"{out_dir}/count_totals")
+    last = totals.agg(F.max("batch_id")).first()[0]
+    return totals.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
-def run_item_ingest(spark: SparkSession, items: DataFrame, out_dir: str, checkpoint: str,
-                    as_of_year: int = 2024) -> None:
-    """Process every available item micro-batch, then stop; call again after a
-    stop to resume from the checkpoint."""
-    outcomes = item_outcome_stream(items, as_of_year)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, batch_id, out_dir)
-
-    query = (outcomes.writeStream.foreachBatch(sink)
-             .option("checkpointLocation", checkpoint)
+def _run(items: DataFrame, checkpoint: str, sink) -> None:
+    """Process every available micro-batch, then stop."""
+    query = (items.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def run_item_ingest(spark: SparkSession, items: DataFrame, out_dir: str, checkpoint: str,
+                    as_of_year: int = 2024) -> None:
+    """Validate, deduplicate and export the items that have arrived; call again
+    with the same folders to go on with new ones."""
+    _run(items, checkpoint, lambda batch, batch_id: _write_batch(
+        _resolved(batch, batch_id, checkpoint, as_of_year), batch_id, out_dir))
+
+
 def read_kept(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/kept").drop("batch_id")
 
 
 def run_first_wins(spark: SparkSession, items: DataFrame, out_dir: str, checkpoint: str,
                    as_of_year: int = 2024) -> None:
-    """Stream the first valid item per (run, source, listing id) into a Parquet
-    file sink (exactly-once through the sink's commit log)."""
-    kept = (item_outcome_stream(items, as_of_year).filter(F.col("outcome") == "kept")
-            .select("run_id", "source", "listing_id", "seq"))
-    query = (kept.writeStream.format("parquet").option("path", f"{out_dir}/first_wins")
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    """Write the first valid item per (run, source, listing id) under ``first_wins``."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        resolved = _resolved(batch, batch_id, checkpoint, as_of_year)
+        (resolved.filter("outcome = 'kept'").select(*LISTING_KEY, "seq").write.mode("overwrite")
+         .parquet(f"{out_dir}/first_wins/batch_id={batch_id}"))
+
+    _run(items, checkpoint, sink)
 
 
 def run_response_counts(spark: SparkSession, archive: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -167,9 +144,5 @@ def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def item_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Listing items arriving as Parquet files (``listing_items*.parquet``) in ``folder``."""
-    reader = (spark.readStream.schema(LISTING_ITEMS_SCHEMA)
-              .option("pathGlobFilter", "listing_items*.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    """Listing items arriving as Parquet files or folders (``listing_items*.parquet``) in ``folder``."""
+    return read_table_stream(spark, folder, "listing_items", max_files_per_trigger)

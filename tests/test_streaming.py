@@ -42,3 +42,20 @@ def test_stream_equals_batch_across_restart(spark, scratch):
     got = {(r.source, r.run_id): (r.validated, r.invalid, r.duplicate, r.written)
            for r in ingest.running_totals(spark, out).collect()}
     assert got == want
+
+
+def test_lower_seq_in_a_later_batch_counts_once(spark, scratch):
+    """Items out of order, one key seen before and one new, in a table stored as a folder."""
+    out, ckpt, table = (os.path.join(scratch, n) for n in ("out", "ckpt", "listing_items.parquet"))
+    good = frame(spark, ROWS).filter("seq = 1").first().asDict()
+
+    def arrive(*seqs_and_ids):
+        rows = [{**good, "seq": seq, "listing_id": listing_id} for seq, listing_id in seqs_and_ids]
+        (spark.createDataFrame(rows, frame(spark, ROWS).schema).coalesce(1).write.mode("append").parquet(table))
+        ingest.run_item_ingest(spark, ingest.item_stream(spark, scratch), out, ckpt)
+
+    arrive((5, "a"))
+    arrive((3, "a"), (6, "a"), (2, "b"), (5, "a"))
+    assert sorted((r.seq, r.listing_id) for r in ingest.read_kept(spark, out).collect()) == [(2, "b"), (5, "a")]
+    total = ingest.running_totals(spark, out).first()
+    assert (total.validated, total.invalid, total.duplicate, total.written) == (4, 0, 2, 2)
