@@ -2,13 +2,14 @@
 
 Spark has no HTML parser, so each page is parsed once inside a task (called
 from ``mapInArrow``) with the standard library's ``html.parser`` and reduced
-to a few short strings; the HTML itself never leaves the scan.  The builder
+to a few short strings; the HTML itself never leaves the scan.  The reader
 keeps text-node boundaries, knows void elements, and closes ``li`` and ``p``
 implicitly the way browsers do, so pages missing closing tags read the same.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -24,90 +25,105 @@ LI_SCOPE_STOP = {"ul", "ol", "menu", "table", "td", "th", "body", "html", "butto
 P_SCOPE_STOP = {"button", "table", "td", "th", "html", "body"}
 
 
+# A tag that a page cut short ends in: no text, as in browsers.
+CUT_TAG = re.compile(r"</?[a-zA-Z][^<>]*\Z")
+
+
 class Element:
-    __slots__ = ("tag", "attrs", "children", "classes")
+    """An element with its place in the page: ``page.elements[no + 1:end]`` are its
+    descendants and ``page.texts[first_text:end_text]`` the text within it."""
+
+    __slots__ = ("tag", "attrs", "classes", "own_texts", "no", "end", "first_text", "end_text")
 
-    def __init__(self, tag: str, attrs: dict[str, str | None]):
+    def __init__(self, tag: str, attrs: dict[str, str | None], no: int, first_text: int):
         self.tag = tag
         self.attrs = attrs
-        self.children: list = []
-        self.classes = set((attrs.get("class") or "").split())
+        self.classes = frozenset((attrs.get("class") or "").split())
+        self.own_texts: list[int] = []
+        self.no = no
+        self.first_text = first_text
+        self.end = self.end_text = -1
 
-    def text(self) -> str:
-        """All descendant text, in document order."""
-        return "".join(iter_text(self))
 
+class Page(HTMLParser):
+    """One page's elements and text nodes in document order, read in a single walk.
 
-def iter_text(el: Element):
-    for ch in el.children:
-        if isinstance(ch, str):
-            yield ch
-        else:
-            yield from iter_text(ch)
-
+    ``error`` is the parser's message if it gave up; what it had read until then
+    stands in the lists.
+    """
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = Element("#root", {})
-        self.stack = [self.root]
+        self.elements: list[Element] = []
+        self.texts: list[str] = []
+        self.error: str | None = None
+        self._stack: list[Element] = []
+        self._in_text = False
+        try:
+            self.feed(CUT_TAG.sub("", html))
+            self.close()
+        except (AssertionError, ValueError, IndexError) as problem:
+            self.error = f"{type(problem).__name__}: {problem}"
+        self._end(0)
+
+    def _end(self, depth: int) -> None:
+        for element in self._stack[depth:]:
+            element.end, element.end_text = len(self.elements), len(self.texts)
+        del self._stack[depth:]
 
     def _close_open(self, tag: str, stop: set[str]) -> None:
-        for i in range(len(self.stack) - 1, 0, -1):
-            t = self.stack[i].tag
-            if t == tag:
-                del self.stack[i:]
+        for i in range(len(self._stack) - 1, -1, -1):
+            if self._stack[i].tag == tag:
+                self._end(i)
                 return
-            if t in stop:
+            if self._stack[i].tag in stop:
                 return
 
     def handle_starttag(self, tag, attrs):
+        self._in_text = False
         if tag == "li":
             self._close_open("li", LI_SCOPE_STOP)
         if tag in P_CLOSERS:
             self._close_open("p", P_SCOPE_STOP)
-        el = Element(tag, dict(attrs))
-        self.stack[-1].children.append(el)
-        if tag not in VOID_TAGS:
-            self.stack.append(el)
+        element = Element(tag, dict(attrs), len(self.elements), len(self.texts))
+        self.elements.append(element)
+        if tag in VOID_TAGS:
+            element.end, element.end_text = len(self.elements), len(self.texts)
+        else:
+            self._stack.append(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID_TAGS and self.stack[-1].tag == tag:
-            self.stack.pop()
+        if tag not in VOID_TAGS:
+            self._end(len(self._stack) - 1)
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
-
-    def handle_data(self, data):
-        if data:
-            self.stack[-1].children.append(data)
-
+        self._in_text = False
+        self._close_open(tag, set())
 
-def parse_html(html: str) -> Element:
-    builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:
-        # A malformed tail leaves the tree built so far, as a browser would.
-        pass
-    return builder.root
+    def handle_comment(self, data):
+        self._in_text = False
 
+    def handle_data(self, data):
+        # The parser hands over a text with a plain "<" in pieces; they are one text node.
+        if self._in_text:
+            self.texts[-1] += data
+        elif data:
+            if self._stack:
+                self._stack[-1].own_texts.append(len(self.texts))
+            self.texts.append(data)
+            self._in_text = True
 
-def iter_elements(el: Element):
-    """Descendant elements in document order."""
-    for ch in el.children:
-        if not isinstance(ch, str):
-            yield ch
-            yield from iter_elements(ch)
+    def within(self, element: Element) -> list[Element]:
+        return self.elements[element.no + 1:element.end]
 
+    def text(self, element: Element) -> str:
+        return "".join(self.texts[element.first_text:element.end_text])
 
-def direct_texts(el: Element) -> list[str]:
-    return [ch for ch in el.children if isinstance(ch, str)]
+    def first_text(self, parents: list[Element]) -> str | None:
+        """The first text node directly in the first of ``parents`` that has one."""
+        first = min((e for e in parents if e.own_texts), key=lambda e: e.no, default=None)
+        return self.texts[first.own_texts[0]] if first else None
 
 
 @dataclass(frozen=True)
@@ -152,122 +168,67 @@ class SiteProfile:
 DEFAULT_PROFILE = SiteProfile()
 
 
-def _labelled_items(root: Element, label: str) -> list[Element]:
-    return [el for el in iter_elements(root) if el.tag == "li" and label in el.text()]
-
-
-def _first_in_order(root: Element, wanted: set[int]) -> str | None:
-    """First text node (by identity of its parent walk) among ``wanted`` parents."""
-    for el in iter_elements(root):
-        if id(el) in wanted:
-            texts = direct_texts(el)
-            if texts:
-                return texts[0]
-    return None
-
-
-def _first_text_among(root: Element, parents: list[Element]) -> str | None:
-    """The first text node in document order that is a direct child of one of
-    ``parents``."""
-    if not parents:
-        return None
-    return _first_in_order(root, {id(p) for p in parents})
-
-
-def _under(items: list[Element], pred) -> list[Element]:
-    out = []
-    for li in items:
-        out.extend(el for el in iter_elements(li) if pred(el))
-    return out
-
-
-def page_features(html: str, profile: SiteProfile = DEFAULT_PROFILE) -> dict:
-    """Everything the jobs read from one page, as short strings and lists."""
-    root = parse_html(html)
-    elements = list(iter_elements(root))
-    cards = [el for el in elements if profile.card_class in el.classes]
+def _links(page: Page, profile: SiteProfile) -> dict:
+    """Cards with their links, and the next-page link."""
+    cards = [e for e in page.elements if profile.card_class in e.classes]
     card_links = []
     for no, card in enumerate(cards, start=1):
-        link = next((a for a in iter_elements(card)
-                     if a.tag == "a" and profile.link_class in a.classes), None)
-        href = link.attrs.get("href") if link is not None else None
-        if href:
+        link = next((a for a in page.within(card) if a.tag == "a" and profile.link_class in a.classes), None)
+        if link is not None and (href := link.attrs.get("href")):
             card_links.append({"card_no": no, "href": href})
-    next_href = None
-    has_next = False
-    for li in elements:
-        if li.tag == "li" and all(c in li.classes for c in profile.next_classes):
-            a = next((a for a in iter_elements(li) if a.tag == "a" and "href" in a.attrs), None)
-            if a is not None:
-                next_href = a.attrs.get("href") or ""
-                has_next = True
-                break
-
-    sv = profile.spec_value_class
-
-    def spec(label: str) -> str | None:
-        items = _labelled_items(root, label)
-        return _first_text_among(root, _under(items, lambda e: sv in e.classes))
-
-    def linked_spec(label: str, plain_value: bool) -> str | None:
-        items = _labelled_items(root, label)
-        parents = []
-        for li in items:
-            for el in iter_elements(li):
-                if sv in el.classes and (plain_value or profile.linked_value_class in el.classes):
-                    parents.append(el)
-                if sv in el.classes and profile.linked_value_class in el.classes:
-                    parents.extend(a for a in iter_elements(el) if a.tag == "a")
-        return _first_text_among(root, parents)
-
-    def span_spec(label: str) -> str | None:
-        items = _labelled_items(root, label)
-        spans = []
-        for li in items:
-            for el in iter_elements(li):
-                if sv in el.classes:
-                    spans.extend(s for s in iter_elements(el) if s.tag == "span")
-        return _first_text_among(root, spans)
+    nexts = (a for li in page.elements if li.tag == "li" and li.classes.issuperset(profile.next_classes)
+             for a in page.within(li) if a.tag == "a" and "href" in a.attrs)
+    link = next(nexts, None)
+    return {"n_cards": len(cards), "cards": card_links, "has_next": link is not None,
+            "next_href": (link.attrs["href"] or "") if link is not None else None}
+
+
+def _details(page: Page, profile: SiteProfile) -> dict:
+    """The raw texts of a detail page."""
+    items = [(page.text(e), e) for e in page.elements if e.tag == "li"]
+    values = {e.no: [v for v in page.within(e) if profile.spec_value_class in v.classes] for _, e in items}
+
+    def labelled(label: str) -> list[Element]:
+        return [value for text, item in items if label in text for value in values[item.no]]
 
     labels = profile.labels
-    spec_values = [{"label": lab, "value": spec(lab)} for lab in labels.values()]
-    raw = {key: spec(lab) for key, lab in labels.items()}
-    raw["make_text"] = linked_spec(labels["make_text"], plain_value=True)
-    raw["model_text"] = linked_spec(labels["model_text"], plain_value=False)
-    raw["condition_text"] = span_spec(labels["condition_text"])
-
-    def first_direct(pred) -> str | None:
-        return _first_text_among(root, [el for el in elements if pred(el)])
-
-    raw["title"] = first_direct(lambda e: e.tag == "h1" and profile.title_class in e.classes)
-    raw["price_text"] = first_direct(lambda e: e.tag == "div" and profile.price_class in e.classes)
-    boxes = [el for el in elements
-             if el.tag == "div" and all(c in el.classes for c in profile.seller_box_classes)]
-    seller_spans, addresses = [], []
-    for box in boxes:
-        for d in iter_elements(box):
-            if d.tag == "div":
-                seller_spans.extend(s for s in iter_elements(d) if s.tag == "span")
-            if d.tag == "p" and profile.address_class in d.classes:
-                addresses.append(d)
-    raw["seller_name"] = _first_text_among(root, seller_spans)
-    raw["seller_address"] = _first_text_among(root, addresses)
-    raw["phone_nodes"] = [t for el in elements
-                          if el.tag == "a" and el.attrs.get("id") == profile.phone_id
-                          and profile.phone_class in el.classes
-                          for t in direct_texts(el)]
-    raw["image_srcs"] = [el.attrs.get(profile.slide_attr) or "" for el in elements
-                         if el.tag == "div" and profile.slide_class in el.classes]
-    desc_parts = [t for el in elements
-                  if el.tag == "p" and profile.description_class in el.classes
-                  for t in iter_text(el)]
-    has_desc = any(el.tag == "p" and profile.description_class in el.classes for el in elements)
-    raw["description"] = " ".join(desc_parts) if has_desc else None
-    return {
-        "n_cards": len(cards),
-        "cards": card_links,
-        "has_next": has_next,
-        "next_href": next_href,
-        "spec_values": spec_values,
-        **raw,
-    }
+    raw = {key: page.first_text(labelled(label)) for key, label in labels.items()}
+    spec_values = [{"label": label, "value": raw[key]} for key, label in labels.items()]
+
+    def linked(label: str) -> list[Element]:
+        marked = [v for v in labelled(label) if profile.linked_value_class in v.classes]
+        return marked + [a for v in marked for a in page.within(v) if a.tag == "a"]
+
+    raw["make_text"] = page.first_text(labelled(labels["make_text"]) + linked(labels["make_text"]))
+    raw["model_text"] = page.first_text(linked(labels["model_text"]))
+    raw["condition_text"] = page.first_text(
+        [s for v in labelled(labels["condition_text"]) for s in page.within(v) if s.tag == "span"])
+
+    by_tag: dict[str, list[Element]] = {}
+    for element in page.elements:
+        by_tag.setdefault(element.tag, []).append(element)
+    divs = by_tag.get("div", [])
+    raw["title"] = page.first_text([e for e in by_tag.get("h1", []) if profile.title_class in e.classes])
+    raw["price_text"] = page.first_text([e for e in divs if profile.price_class in e.classes])
+    boxed = [e for box in divs if box.classes.issuperset(profile.seller_box_classes) for e in page.within(box)]
+    raw["seller_name"] = page.first_text(
+        [s for d in boxed if d.tag == "div" for s in page.within(d) if s.tag == "span"])
+    raw["seller_address"] = page.first_text(
+        [e for e in boxed if e.tag == "p" and profile.address_class in e.classes])
+    raw["phone_nodes"] = [page.texts[t] for e in by_tag.get("a", []) if e.attrs.get("id") == profile.phone_id
+                          and profile.phone_class in e.classes for t in e.own_texts]
+    raw["image_srcs"] = [e.attrs.get(profile.slide_attr) or "" for e in divs if profile.slide_class in e.classes]
+    described = [e for e in by_tag.get("p", []) if profile.description_class in e.classes]
+    raw["description"] = " ".join(t for e in described for t in page.texts[e.first_text:e.end_text]) if described else None
+    return {"spec_values": spec_values, **raw}
+
+
+def page_features(html: str, profile: SiteProfile = DEFAULT_PROFILE, links_only: bool = False) -> dict:
+    """What the jobs read from one page, as short strings and lists.
+
+    ``links_only`` leaves out the detail fields; ``parse_error`` tells that the page
+    could be read in part only.
+    """
+    page = Page(html)
+    details = {} if links_only else _details(page, profile)
+    return {**_links(page, profile), **details, "parse_error": page.error}

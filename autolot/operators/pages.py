@@ -33,7 +33,7 @@ FEATURE_FIELDS = (
      StructField("next_url", _S), StructField("spec_values", ArrayType(SPEC_TYPE))]
     + [StructField(n, _S) for n in AD_TEXT_FIELDS]
     + [StructField("phone_nodes", ArrayType(_S)), StructField("image_srcs", ArrayType(_S)),
-       StructField("price_text", _S), StructField("description", _S)]
+       StructField("price_text", _S), StructField("description", _S), StructField("parse_error", _S)]
 )
 PAGE_KEY_FIELDS = [
     StructField("seq", LongType()), StructField("source", _S), StructField("run_id", _S),
@@ -46,16 +46,23 @@ def site_root(seed_url: str | None) -> str | None:
     """Scheme and host of the seed URL followed by '/': the base of links."""
     if not seed_url:
         return None
-    parts = urlsplit(seed_url)
+    try:
+        parts = urlsplit(seed_url)
+    except ValueError:
+        return None
     return f"{parts.scheme}://{parts.netloc}/"
 
 
 def resolve(base: str | None, href: str | None) -> str | None:
+    """The absolute URL of a link; null if the link is malformed."""
     if href is None:
         return None
     if base is None:
         return href
-    return urljoin(base, href)
+    try:
+        return urljoin(base, href)
+    except ValueError:
+        return None
 
 
 def _arrow_type(dt):
@@ -63,7 +70,7 @@ def _arrow_type(dt):
     return to_arrow_type(dt)
 
 
-def _extract_batches(profiles: dict[str, SiteProfile]):
+def _extract_batches(profiles: dict[str, SiteProfile], links_only: bool):
     out_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in PAGE_FEATURES_SCHEMA.fields])
 
     def run(batches):
@@ -74,7 +81,7 @@ def _extract_batches(profiles: dict[str, SiteProfile]):
                 body = cols["body"][i]
                 html = body.decode("utf-8", errors="replace") if body is not None else ""
                 profile = profiles.get(cols["source"][i], DEFAULT_PROFILE)
-                feats = page_features(html, profile)
+                feats = page_features(html, profile, links_only)
                 base = site_root(cols["seed_url"][i])
                 for card in feats["cards"]:
                     card["url"] = resolve(base, card["href"])
@@ -88,26 +95,22 @@ def _extract_batches(profiles: dict[str, SiteProfile]):
 
 
 def extract_page_features(pages: DataFrame, runs: DataFrame,
-                          profiles: dict[str, SiteProfile] | None = None) -> DataFrame:
+                          profiles: dict[str, SiteProfile] | None = None, links_only: bool = False,
+                          partitions: int | None = None) -> DataFrame:
     """Parse each page (``seq, source, run_id, url, fetched_at, body``) once.
 
-    ``runs`` supplies each run's ``seed_url``, whose site root resolves links;
-    it has one row per crawl run, broadcast behind a size check.
+    ``runs`` supplies each run's ``seed_url``, whose site root resolves links.
     ``profiles`` maps a source to its page profile (default: the built-in one).
+    ``links_only`` leaves the detail fields null.  Pages are parsed where they are
+    read; ``partitions`` deals them out first, for an archive in a few large files.
     """
-    spark = pages.sparkSession
-    ship_package(spark)
+    ship_package(pages.sparkSession)
     seeds = runs.select("run_id", "seed_url")
     pages = pages.select("seq", "source", "run_id", "url", "fetched_at", "body")
-    if not pages.isStreaming:
-        # Parsing is CPU-bound Python: a scan that arrives in fewer partitions
-        # than the cluster has cores is spread out first.  A large archive has
-        # many files and row groups, so there the pages are never shuffled.
-        cores = spark.sparkContext.defaultParallelism
-        if pages.rdd.getNumPartitions() < cores:
-            pages = pages.repartition(cores)
+    if partitions:
+        pages = pages.repartition(partitions)
     with_seed = join_small(pages, seeds, "run_id", "left")
-    return with_seed.mapInArrow(_extract_batches(profiles or {}), PAGE_FEATURES_SCHEMA)
+    return with_seed.mapInArrow(_extract_batches(profiles or {}, links_only), PAGE_FEATURES_SCHEMA)
 
 
 def successful_fetches(archive: DataFrame) -> DataFrame:
@@ -123,6 +126,6 @@ def latest_per_url(features: DataFrame) -> DataFrame:
 
 
 def usable_page_features(archive: DataFrame, runs: DataFrame,
-                         profiles: dict[str, SiteProfile] | None = None) -> DataFrame:
+                         profiles: dict[str, SiteProfile] | None = None, links_only: bool = False) -> DataFrame:
     """Features of the latest successful fetch of every (run, URL)."""
-    return latest_per_url(extract_page_features(successful_fetches(archive), runs, profiles))
+    return latest_per_url(extract_page_features(successful_fetches(archive), runs, profiles, links_only))

@@ -46,6 +46,12 @@ def _features(spark: SparkSession, base_dir: str) -> DataFrame:
     return usable_page_features(_archive(spark, base_dir), _runs(spark, base_dir), SITE_PROFILES)
 
 
+def _links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cards and next links of usable pages, without their detail fields."""
+    pages = usable_page_features(_archive(spark, base_dir), _runs(spark, base_dir), SITE_PROFILES, links_only=True)
+    return pages.select("run_id", "url", "n_cards", "cards", "has_next", "next_href", "next_url")
+
+
 # Fetch-log audits -----------------------------------------------------------
 
 def usable_page_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,13 +98,13 @@ def listing_id_from_url(spark: SparkSession, base_dir: str) -> DataFrame:
 # Page features --------------------------------------------------------------
 
 def card_link_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
-    pages = _features(spark, base_dir)
+    pages = _links(spark, base_dir)
     return (pages.select("run_id", F.col("url").alias("page_url"), F.explode("cards").alias("c"))
             .select("run_id", "page_url", "c.card_no", "c.href", "c.url"))
 
 
 def next_page_edges(spark: SparkSession, base_dir: str) -> DataFrame:
-    pages = _features(spark, base_dir)
+    pages = _links(spark, base_dir)
     return (pages.filter(F.col("has_next"))
             .select("run_id", F.col("url").alias("page_url"), F.col("next_href").alias("href"),
                     "next_url", (F.col("n_cards") > 0).alias("has_cards")))
@@ -114,6 +120,12 @@ def description_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return _features(spark, base_dir).select("run_id", "url", "description")
 
 
+def unreadable_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable pages that the HTML reader could read in part only, with its message."""
+    return (_features(spark, base_dir).filter(F.col("parse_error").isNotNull())
+            .select("run_id", "url", "seq", "parse_error"))
+
+
 def discover_links(pages: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Numbered index pages and the distinct detail links they reach.
 
@@ -136,7 +148,7 @@ def link_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Follow pagination from each seed and list the distinct detail links;
     the links table is written per source and run."""
     runs = _runs(spark, base_dir)
-    _, links = discover_links(_features(spark, base_dir).checkpoint(), runs)
+    _, links = discover_links(_links(spark, base_dir).checkpoint(), runs)
     links = links.checkpoint()
     write_partitioned(links.join(runs.select("run_id", "source"), "run_id"),
                       job_dir(spark, "links"), "parquet")
@@ -144,7 +156,7 @@ def link_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def empty_index_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    pages = _features(spark, base_dir).checkpoint()
+    pages = _links(spark, base_dir).checkpoint()
     numbered, _ = discover_links(pages, _runs(spark, base_dir))
     return (numbered.join(pages.select("run_id", "url", "n_cards"), ["run_id", "url"])
             .filter(F.col("n_cards") == 0).select("run_id", "url", "page_no"))
@@ -152,7 +164,7 @@ def empty_index_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def crawl_coverage_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = _runs(spark, base_dir)
-    pages = _features(spark, base_dir).checkpoint()
+    pages = _links(spark, base_dir).checkpoint()
     numbered, links = discover_links(pages, runs)
     caps = runs.select("run_id", F.coalesce(F.col("max_pages"), F.lit(100)).alias("cap"))
     last = (numbered.join(caps, "run_id").filter(F.col("page_no") == F.col("cap"))
@@ -181,7 +193,7 @@ def crawl_coverage_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def link_fetch_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    pages = _features(spark, base_dir).checkpoint()
+    pages = _links(spark, base_dir).checkpoint()
     numbered, links = discover_links(pages, _runs(spark, base_dir))
     linked = links.select("run_id", without_fragment("url").alias("url")).distinct()
     fetched = pages.select("run_id", without_fragment("url").alias("url")).distinct()
