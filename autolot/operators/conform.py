@@ -79,9 +79,14 @@ def conform_lines(lines: DataFrame) -> DataFrame:
     could not be converted, in listing-field order).
     """
     line = F.col("line")
-    v = F.try_parse_json(line)
-    corrupt = (v.isNull() | line.startswith("\ufeff")
-               | ~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
+    # The parser stops after the first value, so the line is read as the first of two
+    # list elements: only if it is one whole value does the other follow it.
+    mark = F.xxhash64(line)
+    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), mark.cast("string"), F.lit("]")))
+    v = F.try_variant_get(pair, "$[0]", "variant")
+    whole = F.try_variant_get(pair, "$[1]", "bigint") == mark
+    is_object = F.schema_of_variant(v).startswith("OBJECT")
+    corrupt = line.startswith("\ufeff") | ~F.coalesce(whole & is_object, F.lit(False))
     parsed = lines.select("path", "line_no", F.when(~corrupt, v).alias("_v"),
                           corrupt.alias("corrupt"))
     # Each key is extracted and typed once, in its own projection, so the

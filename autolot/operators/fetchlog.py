@@ -125,9 +125,10 @@ def request_gaps(fetch_rows: DataFrame, delays: DataFrame, bucket_s: int = 60) -
     # Last fetch time of each bucket, then the previous bucket's last time.
     last_per_bucket = rows.groupBy(*group, "_b").agg(F.max("_t").alias("_last_t"))
     w_b = Window.partitionBy(*group).orderBy("_b")
+    # A URL without a host has a null domain; within a struct nulls are equal.
     carry = (last_per_bucket.withColumn("_carry_t", F.lag("_last_t").over(w_b))
-             .select(*group, "_b", "_carry_t"))
-    rows = rows.join(carry, group + ["_b"], "left")
+             .select(F.struct(*group).alias("_g"), "_b", "_carry_t"))
+    rows = rows.withColumn("_g", F.struct(*group)).join(carry, ["_g", "_b"], "left")
     prev_t = F.coalesce(F.col("_prev_t"), F.col("_carry_t"))
     gaps = (rows.withColumn("_prev", prev_t).filter(F.col("_prev").isNotNull())
             .withColumn("gap_s", (F.col("_t") - F.col("_prev")) / 1_000_000.0))

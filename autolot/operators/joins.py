@@ -1,20 +1,11 @@
-"""Joins against small dimension tables, broadcast only behind a size check."""
+"""Joins against dimension tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` to a dimension table, broadcasting the dimension only when
-    its row count is within ``max_rows``; otherwise a shuffle join (which AQE
-    may still turn into a broadcast at run time)."""
-    n = small.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return big.join(F.broadcast(small), on, how)
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join ``big`` to a dimension table.  Spark broadcasts the table if its bytes
+    are within ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise."""
     return big.join(small, on, how)
