@@ -100,8 +100,3 @@ def clean_text_no_nfc(c) -> Column:
     no_zw = F.regexp_replace(_col(c), _ZERO_WIDTH_RE, "")
     collapsed = F.regexp_replace(no_zw, _WS_RUN_RE, " ")
     return F.nullif(F.trim(collapsed), F.lit(""))
-
-
-def blank_to_null(c) -> Column:
-    c = _col(c)
-    return F.when(strip_ws(c) == "", F.lit(None).cast("string")).otherwise(c)

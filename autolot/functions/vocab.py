@@ -133,9 +133,3 @@ def literal_map(mapping: dict[str, str]) -> Column:
 def lookup(mapping: dict[str, str], key: Column) -> Column:
     """Value for ``key`` in ``mapping``, null on a miss or a null key."""
     return F.try_element_at(literal_map(mapping), key)
-
-
-def vocabulary_frame(spark, name: str):
-    """A vocabulary as a two-column DataFrame, for joins against caller tables."""
-    rows = sorted(VOCABULARIES[name].items())
-    return spark.createDataFrame(rows, "key string, value string")

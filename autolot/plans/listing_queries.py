@@ -15,9 +15,9 @@ from autolot.functions.text import strip_title
 from autolot.operators import history, market
 from autolot.operators.dedup import one_per_seq
 from autolot.plans import items as item_ops
-from autolot.plans.item_job import run_item_job
+from autolot.plans.item_job import materialize_outcomes, run_item_job
 from autolot.session import job_dir, use_utc
-from autolot.sources.sinks import read_listings, write_listings, write_partitioned
+from autolot.sources.sinks import read_listings, write_listings, write_rejects, write_run_metrics
 from autolot.sources.tables import read_table
 
 AS_OF_YEAR = 2024
@@ -48,9 +48,10 @@ def valid_reject_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reject_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dropped items with reasons or the winning seq, written by outcome."""
-    runs = read_table(spark, base_dir, "crawl_runs")
-    out = run_item_job(spark, _items(spark, base_dir), runs, job_dir(spark, "rejects"), AS_OF_YEAR)
-    return out["rejects"].select("seq", "source", "run_id", "url", "listing_id", "outcome",
+    out = job_dir(spark, "rejects")
+    outcomes = materialize_outcomes(spark, _items(spark, base_dir), out, AS_OF_YEAR)
+    write_rejects(item_ops.reject_rows(outcomes), f"{out}/rejects")
+    return spark.read.parquet(f"{out}/rejects").select("seq", "source", "run_id", "url", "listing_id", "outcome",
                                  "errors", "kept_seq")
 
 
@@ -61,8 +62,10 @@ def listing_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """One metrics record per crawl run, written per source and run."""
     runs = read_table(spark, base_dir, "crawl_runs")
-    out = run_item_job(spark, _items(spark, base_dir), runs, job_dir(spark, "metrics"), AS_OF_YEAR)
-    return out["metrics"]
+    out = job_dir(spark, "metrics")
+    metrics = item_ops.run_metrics(materialize_outcomes(spark, _items(spark, base_dir), out, AS_OF_YEAR), runs)
+    write_run_metrics(metrics, f"{out}/metrics")
+    return metrics
 
 
 def reject_reasons_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,18 +153,14 @@ def current_listing_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.current_state(state)
 
 
-def listing_export_to_path(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Write the kept listings once to a folder in ``fmt`` and return the rows
-    read back with the same schema."""
-    cols = ["listing_id", "source", "url", "make", "model", "year", "mileage_km", "fuel_type",
-            "price_tnd", "region", "scraped_at"]
-    kept = _kept(spark, base_dir).select(*cols)
-    path = job_dir(spark, f"export-{fmt}")
+def listing_export_to_path(spark: SparkSession, base_dir: str, fmt: str = "parquet",
+                           path: str | None = None) -> DataFrame:
+    """Write the kept listings with all 31 fields once to ``path`` (a fresh job
+    folder if not given) as ``fmt``: json, parquet or csv.  Returns the main
+    columns of what was written, read back."""
+    kept = item_ops.as_listing_record(_kept(spark, base_dir)).drop("seq", "run_id")
+    path = path or job_dir(spark, f"export-{fmt}")
     write_listings(kept, path, fmt)
-    return read_listings(spark, path, kept.schema, fmt)
-
-
-def write_counts(spark: SparkSession, counts: DataFrame, name: str) -> str:
-    path = job_dir(spark, name)
-    write_partitioned(counts, path, "json")
-    return path
+    return read_listings(spark, path, kept.schema, fmt).select(
+        "listing_id", "source", "url", "make", "model", "year", "mileage_km", "fuel_type",
+        "price_tnd", "region", "scraped_at")

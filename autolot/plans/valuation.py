@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from autolot.plans import listing_queries
 from autolot.plans.export_queries import reprocess_exports
-from autolot.session import job_dir
+from autolot.session import job_dir, use_utc
 from autolot.sources.tables import read_table
 
 CATEGORICAL = ["make", "model", "fuel_type", "gearbox_type", "global_status", "region"]
@@ -66,23 +66,14 @@ def train_price_model(rows: DataFrame, model_path: str) -> tuple[PipelineModel,
     mean_price = train.agg(F.avg("price_tnd")).first()[0]
     scored = predict_with(model, test)
     err = F.col("predicted_price_tnd") - F.col("price_tnd")
-    m = scored.agg(
-        F.sqrt(F.avg(err * err)).alias("rmse"),
-        F.avg(F.abs(err)).alias("mae"),
-        F.sum(err * err).alias("sse"),
-        F.sum((F.col("price_tnd") - F.lit(mean_price)) ** 2).alias("sse_base"),
-        F.avg(F.col("price_tnd")).alias("test_mean"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    sst = F.sum((F.col("price_tnd") - F.col("_tm")) ** 2)
-    test_mean = scored.agg(F.avg("price_tnd")).first()[0]
-    sst_val = scored.withColumn("_tm", F.lit(test_mean)).agg(sst.alias("sst")).first()["sst"]
-    row = m.first()
-    spark = rows.sparkSession
-    r2 = 1.0 - row["sse"] / sst_val if sst_val else 0.0
-    metrics = spark.createDataFrame(
-        [("rmse", float(row["rmse"])), ("mae", float(row["mae"])), ("r2", float(r2)),
-         ("baseline_rmse", float((row["sse_base"] / row["n"]) ** 0.5))],
+    price = F.col("price_tnd")
+    row = scored.agg(
+        F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"), F.var_pop(price).alias("variance"),
+        F.avg((price - F.lit(mean_price)) ** 2).alias("baseline_mse"),
+    ).first()
+    r2 = 1.0 - row["mse"] / row["variance"] if row["variance"] else 0.0
+    metrics = rows.sparkSession.createDataFrame(
+        [("rmse", row["mse"] ** 0.5), ("mae", row["mae"]), ("r2", r2), ("baseline_rmse", row["baseline_mse"] ** 0.5)],
         "metric string, value double")
     return model, metrics
 
@@ -108,20 +99,23 @@ def price_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/metrics")
 
 
-def price_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predict a price for every kept listing with the saved model, listings
-    without a stated price included."""
+def price_prediction(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predict a price for every kept listing, listings without a stated price
+    included, with the model saved at ``model_path``; without one, a model is
+    trained on the same listings and saved first."""
     out = job_dir(spark, "price-model")
     kept = _kept(spark, base_dir, out)
-    train_price_model(kept, f"{out}/model")
-    model = PipelineModel.load(f"{out}/model")
-    return predict_with(model, kept).select("seq", "source", "listing_id", "price_tnd",
-                                            "predicted_price_tnd")
+    if model_path is None:
+        model_path = f"{out}/model"
+        train_price_model(kept, model_path)
+    return predict_with(PipelineModel.load(model_path), kept).select(
+        "seq", "source", "listing_id", "price_tnd", "predicted_price_tnd")
 
 
 def reprocess_train_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reprocess exports, train the price model on them and predict a price
     for every reprocessed listing; each output is written."""
+    use_utc(spark)
     out = job_dir(spark, "reprocess-model")
     clean, corrupt = reprocess_exports(read_table(spark, base_dir, "export_lines"))
     clean.write.mode("overwrite").parquet(f"{out}/listings")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from autolot.plans.items import json_object
-from autolot.schema import LISTING_SCHEMA
 
 
 def _dynamic(writer):
@@ -28,13 +27,6 @@ def write_json_lines(kept: DataFrame, path: str) -> None:
     _dynamic(lines.write.partitionBy("site", "run_id")).option("compression", "none").text(path)
 
 
-def read_json_lines(spark, path: str) -> DataFrame:
-    """Read an export back with the declared 31-field schema."""
-    return (spark.read.schema(LISTING_SCHEMA)
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
-            .json(path))
-
-
 def write_rejects(rejects: DataFrame, path: str) -> None:
     """Dropped items, partitioned by outcome (invalid, duplicate)."""
     _dynamic(rejects.write.partitionBy("outcome")).parquet(path)
@@ -53,6 +45,9 @@ def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 EXPORT_FORMATS = ("json", "parquet", "csv")
+# Text comes back from CSV as it was: quotes doubled, outer spaces kept, null apart from empty.
+CSV_TEXT = {"escape": '"', "quoteAll": True, "nullValue": "\\N", "emptyValue": "", "lineSep": "\n",
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_listings(df: DataFrame, path: str, fmt: str = "json") -> None:
@@ -73,7 +68,7 @@ def write_listings(df: DataFrame, path: str, fmt: str = "json") -> None:
             "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     if fmt == "csv":
         writer = writer.option("header", "true").option("encoding", "UTF-8").option(
-            "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("escape", '"')
+            "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").options(**CSV_TEXT)
     writer.save(path)
 
 
@@ -89,7 +84,7 @@ def read_listings(spark, path: str, schema, fmt: str = "json") -> DataFrame:
     text_schema = StructType([
         StructField(f.name, StringType()) if f.name in array_cols else f for f in schema.fields])
     raw = (spark.read.schema(text_schema).option("header", "true").option("encoding", "UTF-8")
-           .option("escape", '"').option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+           .options(multiLine=True, **CSV_TEXT).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
            .csv(path))
     return raw.select(*[
         F.from_json(F.col(f.name), f.dataType).alias(f.name) if f.name in array_cols else F.col(f.name)
