@@ -188,7 +188,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, block_pieces: int = 163
                         names=["block", "island", "bins", "elites"])
 
         evolved = staged(state.select("block", "island", "lengths", "elites")
-                         .repartition(F.col("block"), F.col("island"))
+                         .repartition(blocks * islands, "block", "island")
                          .mapInArrow(live, "block int, island int, bins int, elites array<binary>"),
                          "pack-islands")
         moved = evolved.withColumn("island", F.pmod(F.col("island") + 1, F.lit(islands)))
