@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from autolot.llm.common import staged
 from autolot.llm.language_id import _groups
 from autolot.session import ship_package
 
@@ -197,7 +198,7 @@ def train_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     part = F.pmod(F.xxhash64("key"), F.lit(1_000_000))
     limit = {k: 1_000_000 * most // totals[k] + 1 for k, most in ((1, max_toxic), (0, max_clean))}
     sample = rows.filter(part < F.when(F.col("label") == 1, limit[1]).otherwise(limit[0])).select("text", "label")
-    sample = spark.createDataFrame(sample.toArrow()).repartition(8)
+    sample = staged(sample, "toxicity-sample")
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
