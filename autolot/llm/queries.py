@@ -51,8 +51,7 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, base_dir: str) -> toxicity.ToxicityModel:
     """Learn from the labelled documents of two thirds of all keys."""
-    labels = read_table(spark, base_dir, "labels").filter(key_remainder(3) != 1).select("doc_id", "toxic")
-    return toxicity.train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train_toxicity(docs, read_table(spark, base_dir, "labels").filter(key_remainder(3) != 1))
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:

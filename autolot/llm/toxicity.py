@@ -181,24 +181,26 @@ def choose_entries(terms: dict[str, tuple[int, int]], toxic: int, clean: int) ->
     return entries
 
 
-def train_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                   max_toxic: int = 3000, max_clean: int = 6000) -> ToxicityModel:
-    """Learn lexicon and weights from rows labelled 1 (toxic) or 0.
+def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+                   label: str = "toxic", max_toxic: int = 3000, max_clean: int = 6000) -> ToxicityModel:
+    """Learn lexicon and weights from the ``docs`` that ``labels`` marks 1 (toxic) or 0.
 
-    About ``max_toxic`` and ``max_clean`` rows, chosen by a hash of the key, are
-    read; the prior comes from all labels. Without both labels nothing is toxic.
+    About ``max_toxic`` and ``max_clean`` labels, chosen by a hash of the key, are
+    used, so few that their keys can be sent to every task and no text is shuffled.
+    The prior comes from all labels. Without both labels nothing is toxic.
     """
-    spark = labelled.sparkSession
+    spark = docs.sparkSession
     ship_package(spark)
-    rows = labelled.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"),
-                           F.col(label).cast("int").alias("label")).filter("label in (0, 1)")
-    totals = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    marks = (labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+             .filter("label in (0, 1)").groupBy("key").agg(F.max("label").alias("label")))
+    totals = {r["label"]: r["count"] for r in marks.groupBy("label").count().collect()}
     if len(totals) < 2:
         return ToxicityModel()
     part = F.pmod(F.xxhash64("key"), F.lit(1_000_000))
     limit = {k: 1_000_000 * most // totals[k] + 1 for k, most in ((1, max_toxic), (0, max_clean))}
-    sample = rows.filter(part < F.when(F.col("label") == 1, limit[1]).otherwise(limit[0])).select("text", "label")
-    sample = staged(sample, "toxicity-sample")
+    picked = marks.filter(part < F.when(F.col("label") == 1, limit[1]).otherwise(limit[0]))
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    sample = staged(rows.join(F.broadcast(picked), "key").select("text", "label"), "toxicity-sample")
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:

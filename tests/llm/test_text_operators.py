@@ -143,12 +143,12 @@ def test_toxicity_learns_words_and_spares_quotations(spark):
     rows = [(i, prose(rng, 30) + (f" {rng.choice(WORDS)} vexing {prose(rng, 5)}" if i % 4 == 0 else ""), i % 4 == 0)
             for i in range(400)]
     labelled = spark.createDataFrame([(i, t, int(x)) for i, t, x in rows], "doc_id long, text string, toxic int")
-    model = toxicity.train_toxicity(labelled)
+    model = toxicity.train_toxicity(labelled.drop("toxic"), labelled)
     scores = model.score(["you vexing man", "you vexxing man", 'they wrote "vexing" once', "calm words", None, ""])
     assert (scores[:2] >= 0.7).all() and (scores[2:] < 0.7).all()
     docs = spark.createDataFrame([(1, "so vexing", "en", None), (2, None, None, "s")], DOCS)
     assert toxicity.drop_toxic(docs, model).collect() == docs.filter("doc_id = 2").collect()
-    assert toxicity.score_toxicity(docs, toxicity.train_toxicity(labelled.filter("false"))).count() == 2
+    assert toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labelled.filter("false"))).count() == 2
 
 
 def brute_classes(texts, least=0.8):
