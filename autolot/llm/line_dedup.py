@@ -35,8 +35,8 @@ def _with_chunks(rows: DataFrame, text: Column, mean_lines: int) -> DataFrame:
 
 
 def repeated_chunks(docs: DataFrame, key: str, text: str, mean_lines: int) -> DataFrame:
-    """``row``, the numbers ``drop`` of its chunks that repeat an earlier one, their
-    ``lines``, and ``all`` if that is all the row has."""
+    """``row``, its number of chunks ``of``, and ``repeats``: those of its chunks whose
+    hash occurs more than once, with place ``no``, ``lines``, ``hash`` and whether it is the ``first``."""
     chunked = _with_chunks(docs.select(_identity(key, text).alias("row"), F.col(text).alias("text")),
                            F.col("text"), mean_lines)
     # Outer: for an inner explode Spark would work out the chunks once more in a filter below it.
@@ -48,17 +48,24 @@ def repeated_chunks(docs: DataFrame, key: str, text: str, mean_lines: int) -> Da
     repeated = staged(places.groupBy("hash").agg(F.min(F.struct("row", "no")).alias("first"),
                                                  F.max(F.struct("row", "no")).alias("last"))
                       .filter("first != last").select("hash", "first"), "line-repeats")
-    suspects = (places.join(repeated, "hash").groupBy("row")
-                .agg(F.collect_set(F.struct("no", "of", "lines", "hash", "first")).alias("suspects")))
-    texts = staged(chunked.select("row", "_chunks").join(suspects, "row")
-                   .select("row", "_chunks", F.explode("suspects").alias("s"))
-                   .select("row", "s.*", F.get("_chunks", F.col("s.no")).alias("chunk")), "line-suspects")
-    is_first = F.struct("row", "no") == F.col("first")
-    firsts = staged(texts.filter(is_first).groupBy("hash").agg(F.min("chunk").alias("original")), "line-originals")
-    removed = (texts.filter(~is_first).join(firsts, "hash").filter(F.col("chunk") == F.col("original"))
-               .groupBy("row").agg(F.collect_set(F.struct("no", "lines")).alias("out"), F.max("of").alias("of")))
-    return removed.select("row", F.col("out.no").alias("drop"), (F.size("out") == F.col("of")).alias("all"),
-                          F.aggregate("out.lines", F.lit(0), lambda total, n: total + n).alias("lines"))
+    return places.join(repeated, "hash").groupBy("row").agg(F.max("of").alias("of"), F.collect_set(F.struct(
+        "no", "lines", "hash", (F.struct("row", "no") == F.col("first")).alias("first"))).alias("repeats"))
+
+
+def _unlike_first(marked: DataFrame) -> DataFrame:
+    """``_row`` and the numbers ``_stay`` of its chunks that share a hash with an earlier chunk but not its bytes.
+
+    If the least and the greatest chunk of a hash are equal, all are, so that copies
+    combine before the shuffle; only other hashes need a look at every chunk.
+    """
+    chunks = marked.filter("_repeats is not null").select("_row", F.inline(F.transform("_repeats", lambda r: F.struct(
+        r.no.alias("no"), r.hash.alias("hash"), r.first.alias("first"), F.get("_chunks", r.no).alias("chunk")))))
+    mixed = staged(chunks.groupBy("hash").agg(
+        F.min("chunk").alias("least"), F.max("chunk").alias("greatest"),
+        F.min(F.when(F.col("first"), F.col("chunk"))).alias("original"))
+        .filter("least != greatest").select("hash", "original"), "line-mixed")
+    return staged(chunks.join(mixed, "hash").filter("chunk != original")
+                  .groupBy("_row").agg(F.collect_set("no").alias("_stay")), "line-unlike")
 
 
 def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", mean_lines: int = 4,
@@ -71,13 +78,17 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", mean_l
     empty, or its row goes if ``keep_emptied`` is false. Rows equal in key and
     text are one document and keep the same parts. Other columns pass through.
     """
-    drops = staged(repeated_chunks(docs, key, text, mean_lines).select(
-        *[F.col(c).alias(f"_{c}") for c in ("row", "drop", "all", "lines")]), "line-drops")
-    marked = (docs.withColumn("_row", _identity(key, text)).join(drops, "_row", "left")
-              .withColumn("_removed", F.coalesce("_lines", F.lit(0))))
+    repeats = staged(repeated_chunks(docs, key, text, mean_lines).select(
+        *[F.col(c).alias(f"_{c}") for c in ("row", "of", "repeats")]), "line-suspects")
+    joined = docs.withColumn("_row", _identity(key, text)).join(repeats, "_row", "left")
+    # Whole texts are shuffled in this join alone. Those with repeats go on as chunks, the others as they are.
+    marked = staged(_with_chunks(joined, F.when(F.col("_repeats").isNotNull(), F.col(text)), mean_lines)
+                    .withColumn(text, F.when(F.col("_repeats").isNull(), F.col(text))), "line-marked")
+    out = F.filter("_repeats", lambda r: ~r.first & ~F.coalesce(F.array_contains("_stay", r.no), F.lit(False)))
+    rest = marked.join(_unlike_first(marked), "_row", "left").withColumn("_out", out)
     if not keep_emptied:
-        marked = marked.filter(F.coalesce(~F.col("_all"), F.lit(True)))
-    rest = _with_chunks(marked, F.when(F.col("_drop").isNotNull(), F.col(text)), mean_lines)
-    left = F.array_join(F.filter("_chunks", lambda chunk, i: ~F.array_contains("_drop", i)), "\n")
+        rest = rest.filter(F.coalesce(F.size("_out") < F.col("_of"), F.lit(True)))
+    left = F.array_join(F.filter("_chunks", lambda chunk, i: ~F.array_contains("_out.no", i)), "\n")
+    removed = F.aggregate("_out.lines", F.lit(0), lambda total, n: total + n)
     return rest.select(*[F.coalesce(left, F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns],
-                       F.col("_removed").alias("removed_lines"))
+                       F.coalesce(removed, F.lit(0)).alias("removed_lines"))
