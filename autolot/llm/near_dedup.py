@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autolot.llm.common import mix, slices, staged, utf8
@@ -99,7 +99,7 @@ def throw_darts(units: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per row: the digest of its units (null without words) and its band keys."""
+    """Per row: the digest of its units (null without words), their number and its band keys."""
     factors = _powers(GOLDEN, BAND_SIZE + 1)[1:]
     for batch in batches:
         data, offsets = utf8(batch.column(1))
@@ -118,7 +118,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     content[row], bands[row] = sums[i].tobytes(), keys[i]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(lo, n), pa.array(content, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "content", "bands"])
+                 pa.array(np.bincount(text, minlength=n), pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                names=["doc_id", "content", "size", "bands"])
 
 
 def _unit_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,10 +146,9 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         tops = staged(links.groupBy("high").agg(F.min("low").alias("top"), F.max("low").alias("other"))
                       .withColumnRenamed("high", "id"), "link-tops")
-        raised = links.join(tops.select(F.col("id").alias("low"), F.col("top").alias("above")), "low", "left")
-        unsettled = raised.filter("above is not null").limit(1).count() or tops.filter(
-            "top != other").limit(1).count()
-        if not unsettled:
+        raised = staged(links.join(tops.select(F.col("id").alias("low"), F.col("top").alias("above")), "low", "left"),
+                        "raised-links")
+        if raised.filter("above is not null").isEmpty() and tops.filter("top != other").isEmpty():
             return tops.select("id", "top").unionByName(
                 tops.select(F.col("top").alias("id"), "top").distinct())
         raised = staged(raised.select(F.coalesce("above", "low").alias("low"), "high").distinct(), "links")
@@ -159,26 +159,51 @@ def components(links: DataFrame) -> DataFrame:
             .distinct(), "links")
 
 
+def _unconnected_pairs(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Every pair of texts that share a band and no class, once, with both sets of units.
+
+    All texts of a band outside its largest class meet all texts of other classes.
+    The sets travel with the texts, so that pairs are never shuffled.
+    """
+    largest = (members.groupBy("band", "top").count().groupBy("band")
+               .agg(F.max(F.struct("count", "top")).alias("largest")).select("band", F.col("largest.top").alias("main")))
+    full = staged(members.join(largest, "band").join(sets, "id"), "unconnected")
+    heads = full.filter("top != main").select("band", *[F.col(c).alias(f"head_{c}") for c in (
+        "id", "top", "size", "units", "bands")])
+    first_shared = F.array_min(F.array_intersect("bands", "head_bands"))
+    return full.join(heads, "band").filter(
+        (F.col("top") != F.col("head_top")) & ((F.col("top") == F.col("main")) | (F.col("id") < F.col("head_id")))
+        & _sizes_allow(threshold) & (first_shared == F.col("band"))).select(
+        F.col("id").alias("low"), F.col("head_id").alias("high"), "units", "head_units")
+
+
+def _sizes_allow(threshold: float) -> Column:
+    """Sets whose sizes differ more than the threshold allows cannot be similar."""
+    return F.least("size", "head_size") >= threshold * F.greatest("size", "head_size")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text",
-                    rounds: int = 3) -> DataFrame:
+                    rounds: int = 2) -> DataFrame:
     """One row per document: doc_id, class_id (the smallest doc_id among its near
     duplicates) and kept (whether it is that document).
 
     Texts with equal shingles are one text from the start. Different texts that
-    share a band are candidates: each is compared with one head per band, not with
-    every other, and a pair counts if its exact weighted Jaccard similarity
-    reaches ``threshold``. Bands that still hold unconnected texts get another
-    head in each further round. Null texts and texts without words are alone in
-    their class. ``doc_id`` is a whole number; rows that repeat one share its class.
+    share a band are candidates, and a pair counts if its exact weighted Jaccard
+    similarity reaches ``threshold``. In each of the first ``rounds`` a band's texts
+    are compared with one head, which connects most of them. In bands that still
+    hold unconnected texts, all outside the largest class are then compared with
+    all of other classes, so that no link between classes is lost. Null texts and
+    texts without words are alone in their class. ``doc_id`` is a whole number;
+    rows that repeat one share its class.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    signed = staged(rows.mapInArrow(_sign, f"doc_id {kind}, content binary, bands array<long>"), "signatures")
+    signed = staged(rows.mapInArrow(_sign, f"doc_id {kind}, content binary, size long, bands array<long>"), "signatures")
     texts = staged(signed.filter("content is not null and doc_id is not null").groupBy("content")
-                   .agg(F.min(F.struct("doc_id", "bands")).alias("one"))
-                   .select("content", F.col("one.doc_id").alias("id"), "one.bands"), "distinct-texts")
-    members = texts.select("id", F.explode("bands").alias("band"))
+                   .agg(F.min(F.struct("doc_id", "size", "bands")).alias("one"))
+                   .select("content", F.col("one.doc_id").alias("id"), "one.size", "one.bands"), "distinct-texts")
+    members = texts.select("id", "size", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     members = staged(members.join(staged(shared.select("band"), "shared-bands"), "band"), "band-members")
     candidates = members.select(F.col("id").alias("doc_id")).distinct()
@@ -200,11 +225,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
     links = top = None
     open_members = members.withColumn("top", F.col("id"))
     for serial in range(rounds):
-        heads = staged(open_members.groupBy("band").agg(
-            F.min(F.struct(F.xxhash64("id", F.lit(serial)).alias("draw"), "id", "top")).alias("head"))
-            .select("band", F.col("head.id").alias("head"), F.col("head.top").alias("head_top")), "band-heads")
-        pairs = staged(open_members.join(heads, "band").filter("top != head_top").select(
-            F.least("id", "head").alias("low"), F.greatest("id", "head").alias("high")).distinct(), "pairs")
+        heads = staged(open_members.groupBy("band").agg(F.min(F.struct(
+            F.xxhash64("id", "band", F.lit(serial)).alias("draw"), "id", "top", "size")).alias("head")).select(
+            "band", F.col("head.id").alias("head"), F.col("head.top").alias("head_top"),
+            F.col("head.size").alias("head_size")), "band-heads")
+        pairs = staged(open_members.join(heads, "band").filter((F.col("top") != F.col("head_top"))
+                                                               & _sizes_allow(threshold))
+                       .select(F.least("id", "head").alias("low"), F.greatest("id", "head").alias("high"))
+                       .distinct(), "pairs")
         found = staged(pairs.join(left, "low").join(right, "high")
                        .select("low", "high", "low_units", "high_units")
                        .mapInArrow(similar, f"low {kind}, high {kind}"), "near-pairs")
@@ -215,6 +243,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
         open_members = staged(placed.join(staged(split.select("band"), "open-bands"), "band"), "open-members")
         if open_members.isEmpty():
             break
+    else:
+        sets = units.join(texts.select("id", "bands"), "id")
+        found = staged(_unconnected_pairs(open_members, sets, threshold)
+                       .mapInArrow(similar, f"low {kind}, high {kind}")
+                       .select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")), "near-pairs")
+        top = staged(components(links.unionByName(found)), "classes")
     classes = staged(texts.join(top, "id", "left").select(
         "content", F.coalesce("top", "id").alias("class_id")), "text-classes")
     return (signed.select("doc_id", "content").join(classes, "content", "left")

@@ -176,6 +176,13 @@ def test_near_duplicates_match_brute_force(spark):
                 copy[rng.randrange(len(copy))] = "edit"
             texts.append(" ".join(copy))
     texts += [texts[10]] * 50
+    # One base text with so many edits that only some of its copies are near each other.
+    base = prose(rng, 146).split()
+    for _ in range(90):
+        copy = list(base)
+        for _ in range(rng.randrange(2, 6)):
+            copy[rng.randrange(len(copy))] = prose(rng, 1)
+        texts.append(" ".join(copy))
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS).withColumn("band", F.lit(1))
     found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
     want = brute_classes(texts)
@@ -209,6 +216,17 @@ def test_repeated_lines_go_wherever_they_stand(spark):
     assert line_dedup.dedup_lines(docs.filter("false")).count() == 0
 
 
+def test_lines_of_equal_hash_but_other_bytes_stay(spark):
+    def part(no, first, hash_of=7):
+        return {"no": no, "lines": 2, "hash": hash_of, "first": first}
+
+    rows = [(1, [part(0, True)], ["a\nb"]), (2, [part(0, False), part(1, False)], ["a\nb", "x\ny"]),
+            (3, [part(0, True, 8)], ["c\nd"]), (4, [part(0, False, 8)], ["c\nd"]), (5, None, None)]
+    marked = spark.createDataFrame(rows, "_row int, _repeats array<struct<no: int, lines: int, hash: long, "
+                                         "first: boolean>>, _chunks array<string>")
+    assert [tuple(r) for r in line_dedup._unlike_first(marked).collect()] == [(2, [1])]
+
+
 @pytest.mark.parametrize("rows", [0, 1])
 def test_tiny_tables(spark, rows):
     docs = spark.createDataFrame([(1, "a\nb c d e f", None, None)][:rows], DOCS)
