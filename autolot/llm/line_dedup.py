@@ -80,7 +80,8 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", mean_l
     """
     repeats = staged(repeated_chunks(docs, key, text, mean_lines).select(
         *[F.col(c).alias(f"_{c}") for c in ("row", "of", "repeats")]), "line-suspects")
-    joined = docs.withColumn("_row", _identity(key, text)).join(repeats, "_row", "left")
+    # Lists of repeats take far more memory than their packed files suggest: never broadcast them.
+    joined = docs.withColumn("_row", _identity(key, text)).join(repeats.hint("merge"), "_row", "left")
     # Whole texts are shuffled in this join alone. Those with repeats go on as chunks, the others as they are.
     marked = staged(_with_chunks(joined, F.when(F.col("_repeats").isNotNull(), F.col(text)), mean_lines)
                     .withColumn(text, F.when(F.col("_repeats").isNull(), F.col(text))), "line-marked")
