@@ -22,6 +22,7 @@ from autolot.session import ship_package
 
 SHINGLE_WORDS, BANDS, BAND_SIZE = 5, 25, 5
 COORDINATES = BANDS * BAND_SIZE
+RARITY_SLOTS = 1 << 20
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 GOLDEN, BASE = 0x9E3779B97F4A7C15, 0x5851F42D4C957F2D
 LOWER = np.arange(256, dtype="u8")
@@ -159,22 +160,62 @@ def components(links: DataFrame) -> DataFrame:
             .distinct(), "links")
 
 
-def _unconnected_pairs(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of texts that share a band and no class, once, with both sets of units.
+def _rare_units(sets: DataFrame, threshold: float) -> DataFrame:
+    """``id``, ``top``, ``size`` and ``unit``: each text's rarest units, as many as it takes
+    for any two similar texts to have one in common.
 
-    All texts of a band outside its largest class meet all texts of other classes.
-    The sets travel with the texts, so that pairs are never shuffled.
+    A set of n units shares at least threshold * n with every similar one, so that both
+    hold a common unit among their first n - threshold * n + 1 in any fixed order. Rare units
+    come first: then texts that merely go back to one original seldom meet. Rarity is counted
+    in a table of fixed size; units that fall together there only make more pairs meet.
     """
-    largest = (members.groupBy("band", "top").count().groupBy("band")
-               .agg(F.max(F.struct("count", "top")).alias("largest")).select("band", F.col("largest.top").alias("main")))
-    full = staged(members.join(largest, "band").join(sets, "id"), "unconnected")
-    heads = full.filter("top != main").select("band", *[F.col(c).alias(f"head_{c}") for c in (
-        "id", "top", "size", "units", "bands")])
-    first_shared = F.array_min(F.array_intersect("bands", "head_bands"))
-    return full.join(heads, "band").filter(
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(RARITY_SLOTS, "i8")
+        for batch in batches:
+            for units in batch.column(0):
+                np.add.at(seen, np.frombuffer(units.as_buffer(), "<u4") % RARITY_SLOTS, 1)
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], names=["slot", "n"])
+
+    counted = (sets.select("units").mapInArrow(count, "slot long, n long")
+               .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
+    rarity = np.zeros(RARITY_SLOTS, "i8")
+    rarity[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = []
+            for units in batch.column(2):
+                units = np.frombuffer(units.as_buffer(), "<u4")
+                order = np.lexsort((units, rarity[units % RARITY_SLOTS]))
+                needed = len(units) - int(np.ceil(threshold * len(units) - 1e-9)) + 1
+                chosen.append(np.unique(units[order[:needed]]).view("i4"))
+            ends = np.cumsum([0, *map(len, chosen)]).astype("i4")
+            sizes = pa.array([len(units.as_buffer()) // 4 for units in batch.column(2)], pa.int64())
+            values = np.concatenate(chosen) if chosen else np.empty(0, "i4")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), sizes, pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
+                names=["id", "top", "size", "rare"])
+
+    kind = sets.schema["id"].dataType.simpleString()
+    return (sets.select("id", "top", "units").mapInArrow(first, f"id {kind}, top {kind}, size long, rare array<int>")
+            .select("id", "top", "size", F.explode("rare").alias("unit")))
+
+
+def _unconnected_pairs(rare: DataFrame, threshold: float) -> DataFrame:
+    """``low`` and ``high``: every pair of texts that share a rare unit and no class, once.
+
+    All texts with a unit, but for those of its largest class, meet all of other classes.
+    """
+    largest = (rare.groupBy("unit", "top").count().groupBy("unit")
+               .agg(F.max(F.struct("count", "top")).alias("largest"), F.count("*").alias("classes"))
+               .filter("classes > 1").select("unit", F.col("largest.top").alias("main")))
+    full = staged(rare.join(largest, "unit"), "unconnected")
+    heads = full.filter("top != main").select("unit", *[F.col(c).alias(f"head_{c}") for c in ("id", "top", "size")])
+    return full.join(heads, "unit").filter(
         (F.col("top") != F.col("head_top")) & ((F.col("top") == F.col("main")) | (F.col("id") < F.col("head_id")))
-        & _sizes_allow(threshold) & (first_shared == F.col("band"))).select(
-        F.col("id").alias("low"), F.col("head_id").alias("high"), "units", "head_units")
+        & _sizes_allow(threshold)).select(
+        F.least("id", "head_id").alias("low"), F.greatest("id", "head_id").alias("high")).distinct()
 
 
 def _sizes_allow(threshold: float) -> Column:
@@ -190,9 +231,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
     Texts with equal shingles are one text from the start. Different texts that
     share a band are candidates, and a pair counts if its exact weighted Jaccard
     similarity reaches ``threshold``. In each of the first ``rounds`` a band's texts
-    are compared with one head, which connects most of them. In bands that still
-    hold unconnected texts, all outside the largest class are then compared with
-    all of other classes, so that no link between classes is lost. Null texts and
+    are compared with one head, which connects most of them. Texts of bands that
+    still hold several classes are then compared with every text of another class
+    that shares one of their rarest units, as any similar text does, so that no link
+    between classes is lost. Null texts and
     texts without words are alone in their class. ``doc_id`` is a whole number;
     rows that repeat one share its class.
     """
@@ -221,7 +263,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
                 near.append(common >= threshold * (len(both) - common))
             yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
-    left, right = (units.toDF(side, f"{side}_units") for side in ("low", "high"))
+    def compared(pairs: DataFrame) -> DataFrame:
+        left, right = (units.toDF(side, f"{side}_units") for side in ("low", "high"))
+        return (pairs.join(left, "low").join(right, "high").select("low", "high", "low_units", "high_units")
+                .mapInArrow(similar, f"low {kind}, high {kind}"))
+
     links = top = None
     open_members = members.withColumn("top", F.col("id"))
     for serial in range(rounds):
@@ -233,9 +279,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
                                                                & _sizes_allow(threshold))
                        .select(F.least("id", "head").alias("low"), F.greatest("id", "head").alias("high"))
                        .distinct(), "pairs")
-        found = staged(pairs.join(left, "low").join(right, "high")
-                       .select("low", "high", "low_units", "high_units")
-                       .mapInArrow(similar, f"low {kind}, high {kind}"), "near-pairs")
+        found = staged(compared(pairs), "near-pairs")
         links = found if links is None else links.unionByName(found)
         top = staged(components(links), "classes")
         placed = members.join(top, "id", "left").withColumn("top", F.coalesce("top", "id"))
@@ -244,10 +288,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
         if open_members.isEmpty():
             break
     else:
-        sets = units.join(texts.select("id", "bands"), "id")
-        found = staged(_unconnected_pairs(open_members, sets, threshold)
-                       .mapInArrow(similar, f"low {kind}, high {kind}")
-                       .select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")), "near-pairs")
+        sets = staged(units.join(open_members.select("id", "top").distinct(), "id"), "open-texts")
+        pairs = staged(_unconnected_pairs(staged(_rare_units(sets, threshold), "rare-units"), threshold), "pairs")
+        found = staged(compared(pairs), "near-pairs")
         top = staged(components(links.unionByName(found)), "classes")
     classes = staged(texts.join(top, "id", "left").select(
         "content", F.coalesce("top", "id").alias("class_id")), "text-classes")
