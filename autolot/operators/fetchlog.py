@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from autolot.operators.joins import join_small
+from autolot.operators.market import median_of_ranked, value_counts_ranked
 
 RETRYABLE_STATUS = [429, 500, 502, 503, 504, 522, 524]
 MAX_RETRIES = 4
@@ -107,8 +108,9 @@ def response_counts(fetch_rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def request_gaps(fetch_rows: DataFrame, delays: DataFrame, bucket_s: int = 60) -> DataFrame:
-    """Requests sent to a domain sooner after the previous one than its delay.
+def since_previous(fetch_rows: DataFrame, bucket_s: int) -> DataFrame:
+    """Each fetch with ``gap_us``, the microseconds since the previous one of its source, run
+    and domain; null for the first.
 
     The previous request of each fetch is found per (source, run, domain) in
     time order.  A group is split into ``bucket_s``-second time buckets so one
@@ -129,9 +131,33 @@ def request_gaps(fetch_rows: DataFrame, delays: DataFrame, bucket_s: int = 60) -
     carry = (last_per_bucket.withColumn("_carry_t", F.lag("_last_t").over(w_b))
              .select(F.struct(*group).alias("_g"), "_b", "_carry_t"))
     rows = rows.withColumn("_g", F.struct(*group)).join(carry, ["_g", "_b"], "left")
-    prev_t = F.coalesce(F.col("_prev_t"), F.col("_carry_t"))
-    gaps = (rows.withColumn("_prev", prev_t).filter(F.col("_prev").isNotNull())
-            .withColumn("gap_s", (F.col("_t") - F.col("_prev")) / 1_000_000.0))
+    return rows.select("seq", *group, (F.col("_t") - F.coalesce("_prev_t", "_carry_t")).alias("gap_us"))
+
+
+def fetch_latency(fetch_rows: DataFrame, bucket_s: int = 3600) -> DataFrame:
+    """The spread of gaps between consecutive successful fetches per source, run and domain.
+
+    Equal gaps are counted first, so that a busy domain reaches the ranking as one row
+    per distinct gap. A group's first fetch has no gap and ranks before all others.
+    """
+    group = ["source", "run_id", "domain"]
+    gaps = since_previous(fetch_rows.filter(is_ok(F.col("status"))), bucket_s)
+    ranked = (value_counts_ranked(gaps, group, "gap_us")
+              .withColumn("_cum", F.col("_cum") - 1).withColumn("_n", F.col("_n") - 1))
+    gap, second = F.col("gap_us"), 1_000_000.0
+    return ranked.groupBy(*group).agg(
+        F.sum("_c").alias("fetches"),
+        (F.min(gap) / second).alias("min_gap_s"),
+        (F.sum(gap * F.col("_c")) / F.max(F.nullif("_n", F.lit(0))) / second).alias("avg_gap_s"),
+        (median_of_ranked("gap_us") / second).alias("median_gap_s"),
+        (F.min(F.when(F.col("_cum") * 100 >= F.col("_n") * 95, gap)) / second).alias("p95_gap_s"),
+        (F.max(gap) / second).alias("max_gap_s"))
+
+
+def request_gaps(fetch_rows: DataFrame, delays: DataFrame, bucket_s: int = 60) -> DataFrame:
+    """Requests sent to a domain sooner after the previous one than its delay."""
+    gaps = (since_previous(fetch_rows, bucket_s).filter(F.col("gap_us").isNotNull())
+            .withColumn("gap_s", F.col("gap_us") / 1_000_000.0))
     with_delay = join_small(gaps, delays.select("domain", "delay_s"), ["domain"], "left")
     with_delay = with_delay.withColumn("delay_s", F.coalesce(F.col("delay_s"), F.lit(DEFAULT_DELAY_S)))
     return (with_delay.filter(F.col("gap_s") < F.col("delay_s"))

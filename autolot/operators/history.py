@@ -100,3 +100,11 @@ def listing_lifecycle(kept: DataFrame) -> DataFrame:
         F.max_by("price_tnd", "run_id").alias("last_price"),
         F.min("posted_at").alias("first_posted_at"),
     )
+
+
+def days_on_market(kept: DataFrame) -> DataFrame:
+    """Calendar days (UTC) from each listing's first posting date to its last sighting:
+    negative if it was posted later, null if no run knew the posting date."""
+    dates = kept.groupBy(*LISTING).agg(F.to_date(F.min("posted_at")).alias("first_posted_on"),
+                                       F.to_date(F.max("scraped_at")).alias("last_seen_on"))
+    return dates.withColumn("days_on_market", F.date_diff("last_seen_on", "first_posted_on"))

@@ -38,14 +38,19 @@ def value_counts_ranked(df: DataFrame, keys: list[str], value: str) -> DataFrame
 def median_of_ranked(value: str) -> F.Column:
     """Exact median from ``value_counts_ranked`` rows (mean of the two middle
     values when the count is even)."""
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    first_pos = F.col("_cum") - F.col("_c") + 1
+    lo, hi = middle_places(F.col("_n"))
+    return (value_at(value, lo) + value_at(value, hi)) / 2
 
-    def at(pos):
-        return F.max(F.when((first_pos <= pos) & (F.col("_cum") >= pos), F.col(value)))
 
-    return (at(lo) + at(hi)) / 2
+def middle_places(n: F.Column) -> tuple[F.Column, F.Column]:
+    """Places (from 1) of the two middle values of ``n``; the same place twice if ``n`` is odd."""
+    return F.floor((n + 1) / 2), F.floor(n / 2) + 1
+
+
+def value_at(value: str, place: F.Column) -> F.Column:
+    """The value at a place in the order of ``value_counts_ranked`` rows."""
+    first = F.col("_cum") - F.col("_c") + 1
+    return F.max(F.when((first <= place) & (F.col("_cum") >= place), F.col(value)))
 
 
 def make_model_price_summary(kept: DataFrame) -> DataFrame:
@@ -67,6 +72,35 @@ def make_model_price_summary(kept: DataFrame) -> DataFrame:
     )
 
 
+def comparable_prices(current: DataFrame) -> DataFrame:
+    """Each listing's price against the median of comparable ones: same make and model,
+    at most one year apart, the listing itself left out.
+
+    Listings are never paired. Each price counts for its own year and both neighbours; a
+    group then keeps the few values around its middle, and taking one price out moves the
+    middle by one place at most.
+    """
+    keys = ["make", "model", "year"]
+    priced = current.filter((F.col("price_tnd") > 0) & F.col("year").isNotNull()).select(
+        "source", "listing_id", *keys, "price_tnd")
+    years = F.explode(F.sequence(F.col("year") - 1, F.col("year") + 1))
+    ranked = value_counts_ranked(priced.select("make", "model", years.alias("year"), "price_tnd"), keys, "price_tnd")
+    others = F.col("_n") - 1
+    places = dict(zip(("_lo", "_hi"), middle_places(others), strict=True))
+    middles = ranked.groupBy(*keys).agg(
+        F.max(others).alias("_others"),
+        *[value_at("price_tnd", place + step).alias(f"{name}{step}")
+          for name, place in places.items() for step in (0, 1)])
+
+    def without_own(name: str) -> F.Column:
+        return F.when(F.col(f"{name}0") < F.col("price_tnd"), F.col(f"{name}0")).otherwise(F.col(f"{name}1"))
+
+    median = F.when(F.col("_others") > 0, (without_own("_lo") + without_own("_hi")) / 2)
+    return priced.join(middles, keys, "left").withColumn("median_price", median).select(
+        "source", "listing_id", "price_tnd", F.coalesce("_others", F.lit(0)).cast("bigint").alias("comparables"),
+        "median_price", (F.col("price_tnd") / F.col("median_price")).alias("price_ratio"))
+
+
 def monthly_market_trend(kept: DataFrame) -> DataFrame:
     """Distinct listings, average asking price and mileage per make and month."""
     dated = kept.filter(F.col("scraped_at").isNotNull()).withColumn("month", utc_month("scraped_at"))

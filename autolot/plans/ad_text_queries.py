@@ -15,6 +15,7 @@ from autolot.functions.numbers import coerce_mileage, free_form_price as parse_f
 from autolot.functions.text import clean_text
 from autolot.functions.vocab import FUEL_MAP, GEARBOX_MAP, CONDITION_MAP, REGION_MAP, lookup
 from autolot.operators import normalize as N
+from autolot.operators.sellers import seller_phone_groups as group_phones
 from autolot.session import use_utc
 from autolot.sources.tables import read_table
 
@@ -100,5 +101,10 @@ def vocabulary_misses(ads: DataFrame) -> DataFrame:
     return misses.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
+def seller_phone_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Phones grouped into sellers, so that a dealer with several numbers counts once."""
+    return group_phones(_ads(spark, base_dir))
+
+
 def vocabulary_miss_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return vocabulary_misses(_ads(spark, base_dir))

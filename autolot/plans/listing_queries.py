@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from autolot.functions.numbers import clean_price_raw
 from autolot.functions.text import strip_title
 from autolot.operators import history, market
+from autolot.operators.completeness import field_completeness
 from autolot.operators.dedup import one_per_seq
 from autolot.plans import items as item_ops
 from autolot.plans.item_job import materialize_outcomes, run_item_job
@@ -129,6 +130,19 @@ def listing_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.listing_lifecycle(_kept(spark, base_dir))
 
 
+def listing_days_on_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.days_on_market(_kept(spark, base_dir))
+
+
+def comparable_price_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Asking prices against those of comparable cars, to find bargains and overpriced cars."""
+    return market.comparable_prices(history.current_listings(_kept(spark, base_dir)))
+
+
+def field_completeness_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return field_completeness(_items(spark, base_dir))
+
+
 def current_listing_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge each run's kept listings into the current-state table, run by run
     in run order, each version written to the job folder.

@@ -71,6 +71,11 @@ def failed_fetch_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return fetchlog.failed_fetches(_fetches(spark, base_dir))
 
 
+def fetch_latency_by_domain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far apart successful fetches of each domain lie, to tune politeness delays."""
+    return fetchlog.fetch_latency(_fetches(spark, base_dir))
+
+
 def response_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Responses per source, domain and status; also written per run."""
     fetch_rows = _fetches(spark, base_dir)
