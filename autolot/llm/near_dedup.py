@@ -161,8 +161,9 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _rare_units(sets: DataFrame, threshold: float) -> DataFrame:
-    """``id``, ``top``, ``size`` and ``unit``: each text's rarest units, as many as it takes
-    for any two similar texts to have one in common.
+    """``id``, ``top``, ``unit``, ``size`` and ``rest``: each text's rarest units, as many as it
+    takes for any two similar texts to have one in common. ``rest`` counts the text's units from
+    this one on.
 
     A set of n units shares at least threshold * n with every similar one, so that both
     hold a common unit among their first n - threshold * n + 1 in any fixed order. Rare units
@@ -189,7 +190,7 @@ def _rare_units(sets: DataFrame, threshold: float) -> DataFrame:
                 units = np.frombuffer(units.as_buffer(), "<u4")
                 order = np.lexsort((units, rarity[units % RARITY_SLOTS]))
                 needed = len(units) - int(np.ceil(threshold * len(units) - 1e-9)) + 1
-                chosen.append(np.unique(units[order[:needed]]).view("i4"))
+                chosen.append(units[order[:needed]].view("i4"))
             ends = np.cumsum([0, *map(len, chosen)]).astype("i4")
             sizes = pa.array([len(units.as_buffer()) // 4 for units in batch.column(2)], pa.int64())
             values = np.concatenate(chosen) if chosen else np.empty(0, "i4")
@@ -199,22 +200,26 @@ def _rare_units(sets: DataFrame, threshold: float) -> DataFrame:
 
     kind = sets.schema["id"].dataType.simpleString()
     return (sets.select("id", "top", "units").mapInArrow(first, f"id {kind}, top {kind}, size long, rare array<int>")
-            .select("id", "top", "size", F.explode("rare").alias("unit")))
+            .select("id", "top", "size", F.posexplode("rare").alias("place", "unit"))
+            .select("id", "top", "unit", "size", (F.col("size") - F.col("place")).alias("rest")))
 
 
 def _unconnected_pairs(rare: DataFrame, threshold: float) -> DataFrame:
     """``low`` and ``high``: every pair of texts that share a rare unit and no class, once.
 
     All texts with a unit, but for those of its largest class, meet all of other classes.
+    The first unit that two texts share must leave both enough units for the overlap that
+    ``threshold`` asks of sets of their sizes; later ones leave less.
     """
     largest = (rare.groupBy("unit", "top").count().groupBy("unit")
                .agg(F.max(F.struct("count", "top")).alias("largest"), F.count("*").alias("classes"))
                .filter("classes > 1").select("unit", F.col("largest.top").alias("main")))
     full = staged(rare.join(largest, "unit"), "unconnected")
-    heads = full.filter("top != main").select("unit", *[F.col(c).alias(f"head_{c}") for c in ("id", "top", "size")])
+    heads = full.filter("top != main").select("unit", *[F.col(c).alias(f"head_{c}") for c in ("id", "top", "size", "rest")])
+    overlap = threshold / (1 + threshold) * (F.col("size") + F.col("head_size")) - 1e-6
     return full.join(heads, "unit").filter(
         (F.col("top") != F.col("head_top")) & ((F.col("top") == F.col("main")) | (F.col("id") < F.col("head_id")))
-        & _sizes_allow(threshold)).select(
+        & (F.least("rest", "head_rest") >= overlap)).select(
         F.least("id", "head_id").alias("low"), F.greatest("id", "head_id").alias("high")).distinct()
 
 
