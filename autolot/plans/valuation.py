@@ -14,6 +14,9 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from autolot.functions.text import clean_text, strip_title
+from autolot.operators.normalize import raw_listing_row
+from autolot.operators.validate import range_bounds
 from autolot.plans import listing_queries
 from autolot.plans.export_queries import reprocess_exports
 from autolot.session import job_dir, use_utc
@@ -112,6 +115,64 @@ def price_prediction(spark: SparkSession, base_dir: str, model_path: str | None
         "seq", "source", "listing_id", "price_tnd", "predicted_price_tnd")
 
 
+def ad_features(ads: DataFrame) -> DataFrame:
+    """Raw ad texts as the listing fields that the model knows, with ``seq``, ``url`` and ``price_tnd``.
+
+    Texts take the form they have in kept listings. Years and mileages that no valid
+    listing can have count as unknown.
+    """
+    rows = raw_listing_row(ads)
+    bounds = range_bounds(listing_queries.AS_OF_YEAR)
+    return rows.select(
+        "seq", "url", "price_tnd", *[strip_title(clean_text(c)).alias(c) for c in ("make", "model", "region")],
+        "fuel_type", "gearbox_type", "global_status", "negotiable",
+        *[F.when(F.col(c).between(*bounds[c]), F.col(c)).alias(c) for c in NUMERIC])
+
+
+def raw_ad_valuation(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Value newly scraped ads with the model saved at ``model_path``; without one, a model is
+    trained on the clean listings and saved first. Every ad gets a price."""
+    use_utc(spark)
+    if model_path is None:
+        out = job_dir(spark, "price-model")
+        model_path = f"{out}/model"
+        train_price_model(_kept(spark, base_dir, out), model_path)
+    ads = ad_features(read_table(spark, base_dir, "ad_texts"))
+    return predict_with(PipelineModel.load(model_path), model_features(ads)).select(
+        "seq", "url", "price_tnd", "predicted_price_tnd")
+
+
+def backtest(priced: DataFrame) -> DataFrame:
+    """How well a model of all earlier quarters values each quarter's new listings.
+
+    ``priced`` holds listings with a price and the date ``quarter``. It is read once per
+    quarter, so the number of models grows with the years covered, not with the rows.
+    """
+    new_since = priced.groupBy("source", "listing_id").agg(F.min("quarter").alias("_first"))
+    rows = priced.join(new_since, ["source", "listing_id"]).withColumn("log_price", F.log("price_tnd")).checkpoint()
+    quarters = [r.quarter for r in rows.filter("quarter = _first").select("quarter").distinct().orderBy("quarter").collect()]
+    results = []
+    for quarter in quarters[1:]:
+        earlier = model_features(rows.filter(F.col("quarter") < F.lit(quarter)))
+        new = rows.filter((F.col("quarter") == F.lit(quarter)) & (F.col("_first") == F.lit(quarter)))
+        known = earlier.agg(F.count(F.lit(1)).alias("n"), F.avg("price_tnd").alias("mean")).first()
+        price = F.col("price_tnd")
+        errors = predict_with(price_pipeline().fit(earlier), new).agg(
+            F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("predicted_price_tnd") - price)).alias("mae"),
+            F.avg(F.abs(price - F.lit(known["mean"]))).alias("baseline")).first()
+        results.append((quarter, known["n"], errors["n"], errors["mae"], errors["baseline"]))
+    return priced.sparkSession.createDataFrame(
+        results, "quarter date, train_rows long, test_rows long, mae double, baseline_mae double")
+
+
+def price_model_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test the price model on each quarter's new listings, trained on earlier quarters only."""
+    kept = listing_queries._kept(spark, base_dir).filter(F.col("price_tnd") > 0)
+    runs = read_table(spark, base_dir, "crawl_runs").select(
+        "run_id", F.to_date(F.date_trunc("quarter", "started_at")).alias("quarter"))
+    return backtest(kept.join(runs, "run_id"))
+
+
 def reprocess_train_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reprocess exports, train the price model on them and predict a price
     for every reprocessed listing; each output is written."""
