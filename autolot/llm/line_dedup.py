@@ -1,10 +1,10 @@
 """Remove multi-line passages that occur again elsewhere in the corpus.
 
-A text's lines are cut into chunks where a rolling hash over neighbouring line
-hashes says so. The cuts depend on the lines around them alone, so a passage is
-cut alike wherever it stands and however many lines precede it. Chunks that
-occur more than once are compared byte by byte with their first occurrence and
-removed everywhere else. Spark's own functions do all of it.
+Every line is hashed together with the next one, wherever it stands, so that the
+shortest passage is found whatever lines surround it. Pairs of lines that occur
+more than once are compared byte by byte with their first occurrence and removed
+everywhere else; pairs that overlap add up to longer passages. Spark's own
+functions do all of it.
 """
 
 from __future__ import annotations
@@ -19,37 +19,33 @@ def _identity(key: str, text: str) -> Column:
     return F.struct(F.col(key).alias("doc_id"), F.xxhash64(F.col(text)).alias("text"))
 
 
-def _with_chunks(rows: DataFrame, text: Column, mean_lines: int) -> DataFrame:
-    """Add ``_chunks``: two lines or more each, but for a text of one line."""
-    last = F.size("_lines") - 1
-    hashed = (rows.withColumn("_lines", F.split(text, "\n", -1))
-              .withColumn("_hashes", F.transform("_lines", lambda line: F.xxhash64(line))))
-    hits = hashed.withColumn("_hits", F.transform("_hashes", lambda h, i: F.pmod(
-        F.xxhash64(h, F.get("_hashes", i - 1)), F.lit(mean_lines)) == 0))
-    # A cut right after another is void: every chunk then has two lines or more.
-    cuts = hits.withColumn("_cuts", F.filter(F.sequence(F.lit(0), last), lambda i: (i == 0) | (
-        (i >= 2) & (i < last) & F.get("_hits", i) & ~F.get("_hits", i - 1))))
-    return cuts.withColumn("_chunks", F.transform("_cuts", lambda cut, i: F.array_join(F.slice(
-        "_lines", cut + 1, F.coalesce(F.get("_cuts", i + 1), last + 1) - cut), "\n"))).drop(
-        "_lines", "_hashes", "_hits", "_cuts")
-
-
-def repeated_chunks(docs: DataFrame, key: str, text: str, mean_lines: int) -> DataFrame:
-    """``row``, its number of chunks ``of``, and ``repeats``: those of its chunks whose
-    hash occurs more than once, with place ``no``, ``lines``, ``hash`` and whether it is the ``first``."""
-    chunked = _with_chunks(docs.select(_identity(key, text).alias("row"), F.col(text).alias("text")),
-                           F.col("text"), mean_lines)
+def _with_lines(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``_lines`` and the places ``_full`` of those that are not blank."""
+    return rows.withColumn("_lines", F.split(text, "\n", -1)).withColumn("_full", F.filter(
+        F.sequence(F.lit(0), F.size("_lines") - 1),
+        lambda i: F.trim(F.translate(F.get("_lines", i), "\t\r", "")) != ""))
+
+
+def _with_chunks(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``_chunks``: each line that is not blank, up to and with the next such line."""
+    starts = F.slice("_full", 1, F.greatest(F.size("_full") - 1, F.lit(0)))
+    return _with_lines(rows, text).withColumn("_chunks", F.transform(starts, lambda start, i: F.array_join(
+        F.slice("_lines", start + 1, F.get("_full", i + 1) - start + 1), "\n"))).drop("_lines", "_full")
+
+
+def repeated_chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``row`` and ``repeats``: those of its chunks whose hash occurs more than once,
+    with place ``no``, ``hash`` and whether it is the ``first``."""
+    chunked = _with_chunks(docs.select(_identity(key, text).alias("row"), F.col(text).alias("text")), F.col("text"))
     # Outer: for an inner explode Spark would work out the chunks once more in a filter below it.
-    numbered = chunked.select("row", F.size("_chunks").alias("of"), F.posexplode_outer("_chunks").alias("no", "chunk"))
-    several = numbered.filter(F.contains("chunk", F.lit("\n")) & (F.trim(F.translate("chunk", "\n\t\r", "")) != ""))
-    lines = F.length("chunk") - F.length(F.translate("chunk", "\n", "")) + 1
-    places = staged(several.select("row", "no", "of", lines.alias("lines"), F.xxhash64("chunk").alias("hash")),
+    numbered = chunked.select("row", F.posexplode_outer("_chunks").alias("no", "chunk"))
+    places = staged(numbered.filter("chunk is not null").select("row", "no", F.xxhash64("chunk").alias("hash")),
                     "line-chunks")
     repeated = staged(places.groupBy("hash").agg(F.min(F.struct("row", "no")).alias("first"),
                                                  F.max(F.struct("row", "no")).alias("last"))
                       .filter("first != last").select("hash", "first"), "line-repeats")
-    return places.join(repeated, "hash").groupBy("row").agg(F.max("of").alias("of"), F.collect_set(F.struct(
-        "no", "lines", "hash", (F.struct("row", "no") == F.col("first")).alias("first"))).alias("repeats"))
+    return places.join(repeated, "hash").groupBy("row").agg(F.collect_set(F.struct(
+        "no", "hash", (F.struct("row", "no") == F.col("first")).alias("first"))).alias("repeats"))
 
 
 def _unlike_first(marked: DataFrame) -> DataFrame:
@@ -58,8 +54,10 @@ def _unlike_first(marked: DataFrame) -> DataFrame:
     If the least and the greatest chunk of a hash are equal, all are, so that copies
     combine before the shuffle; only other hashes need a look at every chunk.
     """
+    # Named twice: an array named once would be worked out again for each repeat.
+    chunk = lambda no: F.when(no < F.size("_chunks"), F.get("_chunks", no))
     chunks = marked.filter("_repeats is not null").select("_row", F.inline(F.transform("_repeats", lambda r: F.struct(
-        r.no.alias("no"), r.hash.alias("hash"), r.first.alias("first"), F.get("_chunks", r.no).alias("chunk")))))
+        r.no.alias("no"), r.hash.alias("hash"), r.first.alias("first"), chunk(r.no).alias("chunk")))))
     mixed = staged(chunks.groupBy("hash").agg(
         F.min("chunk").alias("least"), F.max("chunk").alias("greatest"),
         F.min(F.when(F.col("first"), F.col("chunk"))).alias("original"))
@@ -68,28 +66,35 @@ def _unlike_first(marked: DataFrame) -> DataFrame:
                   .groupBy("_row").agg(F.collect_set("no").alias("_stay")), "line-unlike")
 
 
-def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", mean_lines: int = 4,
+def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 keep_emptied: bool = True) -> DataFrame:
-    """``docs`` with repeated multi-line chunks taken out of ``text``, plus
+    """``docs`` with repeated multi-line passages taken out of ``text``, plus
     ``removed_lines``.
 
-    The first occurrence by document key and place stays. Single lines, blank
-    lines and null texts are left alone. A text that only repeats others becomes
-    empty, or its row goes if ``keep_emptied`` is false. Rows equal in key and
-    text are one document and keep the same parts. Other columns pass through.
+    A line goes if it stands together with the line before or after it earlier in
+    the corpus, by document key and place; so each line stays where it first
+    occurs. Blank lines between two lines count as part of the passage. Repeated
+    single lines and null texts are left alone. A text that only repeats others
+    becomes empty, or its row goes if ``keep_emptied`` is false. Rows equal in key
+    and text are one document and keep the same parts. Other columns pass through.
     """
-    repeats = staged(repeated_chunks(docs, key, text, mean_lines).select(
-        *[F.col(c).alias(f"_{c}") for c in ("row", "of", "repeats")]), "line-suspects")
+    repeats = staged(repeated_chunks(docs, key, text).select(
+        F.col("row").alias("_row"), F.col("repeats").alias("_repeats")), "line-suspects")
     # Lists of repeats take far more memory than their packed files suggest: never broadcast them.
-    joined = docs.withColumn("_row", _identity(key, text)).join(repeats.hint("merge"), "_row", "left")
-    # Whole texts are shuffled in this join alone. Those with repeats go on as chunks, the others as they are.
-    marked = staged(_with_chunks(joined, F.when(F.col("_repeats").isNotNull(), F.col(text)), mean_lines)
-                    .withColumn(text, F.when(F.col("_repeats").isNull(), F.col(text))), "line-marked")
+    # Whole texts are shuffled in this join alone.
+    marked = staged(docs.withColumn("_row", _identity(key, text)).join(repeats.hint("merge"), "_row", "left"),
+                    "line-marked")
+    unlike = _unlike_first(_with_chunks(marked.filter("_repeats is not null"), F.col(text)))
     out = F.filter("_repeats", lambda r: ~r.first & ~F.coalesce(F.array_contains("_stay", r.no), F.lit(False)))
-    rest = marked.join(_unlike_first(marked), "_row", "left").withColumn("_out", out)
+    rest = marked.join(unlike, "_row", "left").withColumn("_out", out)
+    lined = _with_lines(rest, F.when(F.size("_out") > 0, F.col(text)))
+    gone = lined.withColumn("_gone", F.flatten(F.transform("_out.no", lambda no: F.sequence(
+        F.get("_full", no), F.get("_full", no + 1)))))
+    # Where only blank lines would be left, they go too.
+    left = gone.withColumn("_left", F.when(F.size(F.array_except("_full", "_gone")) == 0, F.array().cast("array<int>"))
+                           .otherwise(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")))
     if not keep_emptied:
-        rest = rest.filter(F.coalesce(F.size("_out") < F.col("_of"), F.lit(True)))
-    left = F.array_join(F.filter("_chunks", lambda chunk, i: ~F.array_contains("_out.no", i)), "\n")
-    removed = F.aggregate("_out.lines", F.lit(0), lambda total, n: total + n)
-    return rest.select(*[F.coalesce(left, F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns],
-                       F.coalesce(removed, F.lit(0)).alias("removed_lines"))
+        left = left.filter(F.coalesce(F.size("_left") != 0, F.lit(True)))
+    kept = F.array_join(F.transform("_left", lambda i: F.get("_lines", i)), "\n")
+    return left.select(*[F.coalesce(kept, F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns],
+                       F.coalesce(F.size("_lines") - F.size("_left"), F.lit(0)).alias("removed_lines"))

@@ -216,6 +216,22 @@ def test_repeated_lines_go_wherever_they_stand(spark):
     assert line_dedup.dedup_lines(docs.filter("false")).count() == 0
 
 
+def test_short_passages_go_from_between_other_lines(spark):
+    rng = random.Random(8)
+    passages = [[prose(rng, 8) for _ in range(n)] for n in range(2, 7) for _ in range(4)]
+    passages.append([prose(rng, 8), "", prose(rng, 8)])
+    texts, left = [], []
+    for copy in range(3):
+        for passage in passages:
+            above, below = ([prose(rng, 6) for _ in range(rng.randrange(1, 5))] for _ in range(2))
+            texts.append("\n".join(above + passage + below))
+            left.append("\n".join(above + below) if copy else texts[-1])
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: r for r in line_dedup.dedup_lines(docs).collect()}
+    assert [found[i].text for i in range(len(texts))] == left
+    assert [found[i].removed_lines for i in range(len(texts))] == [0] * len(passages) + [len(p) for p in passages] * 2
+
+
 def test_lines_of_equal_hash_but_other_bytes_stay(spark):
     def part(no, first, hash_of=7):
         return {"no": no, "lines": 2, "hash": hash_of, "first": first}
