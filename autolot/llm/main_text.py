@@ -40,6 +40,10 @@ SIDE_WORDS = frozenset(("ad ads advert advertisement banner breadcrumb breadcrum
                         "contentinfo cookie cookies consent disqus footer header menu nav navbar navigation newsletter "
                         "notice notification popup promo related share sharing sidebar social sponsored subscribe "
                         "toolbar widget").split())
+#: Words that may follow them in a name, and words that make it the name of a layout around the article.
+SHAPES = frozenset("area bar block bottom box buttons container content inner items left links list posts right "
+                   "section top wrap wrapper".split())
+LAYOUT = frozenset("has no with without".split())
 SPACE = re.compile(r"\s+")
 SAMPLE_PAGES, LEAST_PAGES, WIDEST = 12, 6, 64
 
@@ -58,11 +62,24 @@ class Node:
         return [p for p in self.parts if isinstance(p, Node)]
 
 
+def names_side(name: str) -> bool:
+    """Whether a class, id or role names a side part: site-footer and share-buttons do, has-sidebar and social-policy don't."""
+    words = [w for w in re.split(r"[^a-z]+", name.lower()) if len(w) > 1]
+    while len(words) > 1 and words[-1] in SHAPES:
+        words.pop()
+    return bool(words) and words[-1] in SIDE_WORDS and LAYOUT.isdisjoint(words)
+
+
 def parse(page: str | None) -> Node:
-    """The element tree of a page; unclosed and unmatched tags are forgiven."""
+    """The element tree of a page; unclosed and unmatched tags are forgiven.
+
+    The body, main and article elements are no side parts, nor is what holds the
+    body, the main element or the only articles of the page.
+    """
     page = page or ""
     root = Node("html", "html")
     stack, at = [root], 0
+    articles: list[list[Node]] = []
     while match := MARKUP.search(page, at):
         if match.start() > at:
             stack[-1].parts.append(page[at:match.start()])
@@ -90,7 +107,13 @@ def parse(page: str | None) -> Node:
         marks = [a[1] or a[2] or a[3] for a in ATTRIBUTE.findall(match["rest"])] if match["rest"] else []
         words = {w for m in marks for w in re.split(r"[^a-z]+", m.lower())}
         node = Node(tag, f"{tag}.{'.'.join(sorted(words - {''}))}" if words else tag,
-                    tag in HIDDEN or bool(words & SIDE_WORDS))
+                    tag in HIDDEN or tag not in ("body", "main", "article") and any(
+                        names_side(name) for m in marks for name in m.split()))
+        if tag in ("body", "main"):
+            for holder in stack:
+                holder.side = False
+        elif tag == "article":
+            articles.append(stack.copy())
         stack[-1].parts.append(node)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
@@ -98,6 +121,9 @@ def parse(page: str | None) -> Node:
         elif tag not in VOID and not match["rest"].endswith("/"):
             stack.append(node)
     stack[-1].parts.append(page[at:])
+    if all(any(holder.side for holder in holders) for holders in articles):
+        for holder in (h for holders in articles for h in holders):
+            holder.side = False
     return root
 
 

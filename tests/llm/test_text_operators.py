@@ -130,6 +130,15 @@ def test_main_text_of_odd_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar"><article>{}</article></body>', '<div class="with-sidebar"><article>{}</article></div>',
+    '<body><article class="social-policy">{}</article></body>', '<div class="social"><main>{}</main></div>',
+    '<article>{}</article><div class="related"><article>other</article></div>', '<div class="ad">x</div><p>{}</p>',
+    '<article>{}<div class="cookie-banner">x</div></article>'])
+def test_side_words_never_drop_the_article(page):
+    assert main_text.main_text(main_text.parse(page.format("kept text")), None) == "kept text"
+
+
 def test_lexicon_automaton_accepts_one_edit():
     automaton = toxicity.LexiconAutomaton([("vexing", False), ("grump", True), ("oaf", False)])
     text = "vexing vexng vexxing vemxing vexed xexing grumpily grmpish oaf oaff gxump"
