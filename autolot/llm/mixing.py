@@ -97,8 +97,9 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
                 most: float = 2.0, seed: int = 17, key: str = "doc_id", source: str = "source",
-                text: str = "text") -> DataFrame:
-    """One row per document: doc_id, source, size, source_size, target and taken.
+                text: str = "text", carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: doc_id, source, size, source_size, target and taken,
+    then the columns ``carried`` over from ``docs``.
 
     ``taken`` is the words the mix takes of the document, repeats counted: a
     multiple of its size. The same input gives the same mix. Documents without
@@ -108,7 +109,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     """
     ship_package(docs.sparkSession)
     sized = staged(docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"),
-                               word_count(F.col(text)).alias("size"))
+                               word_count(F.col(text)).alias("size"), *carried)
                    .withColumn("draw", F.xxhash64("doc_id", F.lit(seed))), "mix-sizes")
     # Documents of one size are counted in slots of the hash, so that no group of equals meets in one task.
     slot = F.shiftrightunsigned("draw", 56)
@@ -144,10 +145,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
               .withColumn("times", F.col("repeats")
                           + (F.row_number().over(ranked) <= F.col("room")).cast("long")))
     # One row per source: as small as the list of sources itself.
-    return (chosen.select("doc_id", "d.source", "d.size", "times").alias("t")
+    return (chosen.select("doc_id", "d.source", "d.size", "times", *carried).alias("t")
             .join(F.broadcast(plan.alias("p")), F.col("t.source").eqNullSafe(F.col("p.source")))
             .select("doc_id", "t.source", "size", "source_size", "target",
-                    (F.col("size") * F.col("times")).alias("taken")))
+                    (F.col("size") * F.col("times")).alias("taken"), *carried))
 
 
 def take_mix(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -158,3 +159,11 @@ def take_mix(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
     return (docs.join(times, F.col(key) == F.col("_mix_key"))
             .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_times"))))
             .select(*[docs[c] for c in docs.columns]))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents of the mix of ``docs``, each row as often as the mix takes it.
+    Keys may be null or repeated: rows are told apart by a number written with them."""
+    numbered = staged(docs.withColumn("_mix_row", F.monotonically_increasing_id()), "mix-rows")
+    mix = mix_sources(numbered, carried=("_mix_row",)).withColumn("doc_id", F.col("_mix_row"))
+    return take_mix(numbered, mix, key="_mix_row").select(*docs.columns)

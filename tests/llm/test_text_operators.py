@@ -101,6 +101,15 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mix_sources(docs.filter("false")).count() == 0
 
 
+def test_mix_takes_rows_with_null_or_repeated_keys(spark):
+    rows = [(None, "one two three", None, "a"), (None, "four five", None, "a"), *[(7, "six seven", None, "a")] * 2]
+    docs = spark.createDataFrame(rows, DOCS)
+    # One source gives 1.5 times its nine words, rounded to 14: each row once, and five words again.
+    found = Counter(tuple(r) for r in mixing.mixed_documents(docs).collect())
+    assert set(found) == set(rows) and all(Counter(rows)[r] <= n <= 2 * Counter(rows)[r] for r, n in found.items())
+    assert sum(n * len(r[1].split()) for r, n in found.items()) in (13, 14)
+
+
 def test_exact_copies_match_sql_and_later_batches(spark):
     rows = [(1, "Same"), (2, "sAME"), (3, None), (4, ""), (5, "É"), (6, "é"), (7, "same")]
     docs = spark.createDataFrame([(i, t, None, None) for i, t in rows], DOCS)
