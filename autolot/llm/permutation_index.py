@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from autolot.llm.common import staged
 from autolot.session import ship_package
 
-PIVOTS, NEAR, RERANKED = 512, 64, 0.1
+PIVOTS, NEAR, RERANKED = 512, 256, 0.1
 
 
 def _usable(vector: Column) -> Column:

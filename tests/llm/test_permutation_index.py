@@ -30,6 +30,20 @@ def test_recall_and_exact_scores(spark):
     assert found[found.query_id == 0].sort_values("rank").vec_id.tolist() == list(range(1000, 1010))
 
 
+def test_recall_with_a_tenth_reranked(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(4000, 64)).astype("f4")
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], SCHEMA)
+    found = nearest_neighbours(frame, F.col("vec_id") % 40 == 0).toPandas()
+    hits = 0
+    for query, group in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -9
+        hits += len(set(np.argsort(-scores)[:20]) & set(group.vec_id))
+    assert hits >= 0.9 * 20 * 100
+
+
 def test_fewer_candidates_than_asked_for(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.0, 1.0])], SCHEMA)
     found = nearest_neighbours(frame, F.col("vec_id") == 0).collect()
