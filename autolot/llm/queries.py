@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import uuid
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autolot.llm import (
-    exact_dedup, language_id, line_dedup, main_text, mixing, near_dedup, packing, permutation_index, toxicity,
+    exact_dedup, fill_middle, language_id, line_dedup, main_text, mixing, near_dedup, packing, permutation_index,
+    toxicity, whitening,
 )
+from autolot.llm.common import staged
 from autolot.sources.tables import read_table
 
 
@@ -76,3 +79,35 @@ def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth vector."""
     return permutation_index.nearest_neighbours(read_table(spark, base_dir, "embeddings"),
                                                 F.col("vec_id") % 20 == 0)
+
+
+def fill_middle_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as text for filling in its middle, with digests of output and restored text."""
+    filled = fill_middle.restore_texts(fill_middle.fill_in_middle(read_table(spark, base_dir, "documents")))
+    digest = lambda text: F.sha2(F.col(text).cast("binary"), 256).alias(f"{text}_sha256")
+    return filled.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest("output"), digest("restored"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding along the eight components of largest variance, whitened.
+
+    Components are learned from whole numbers, 1024 steps to the unit, so that sums
+    and ``deviation`` (a vector's squared distance from the mean, times n squared)
+    are exact; ``deviation`` is null where a long cannot hold it.
+    """
+    rows = whitening.same_length(read_table(spark, base_dir, "embeddings"), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100000)
+    rows = rows.select("vec_id", steps.alias("steps"))
+    model = whitening.fit_whitening(rows, 8, "steps")
+    sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<long>")
+    squares = F.transform(F.zip_with("steps", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n)), s)),
+                          lambda d: F.try_multiply(d, d))
+    found = staged(whitening.whiten(rows, model, "steps").select(
+        "vec_id", F.aggregate(squares, F.lit(0).cast("long"), F.try_add).alias("deviation"), "whitened"), "whitened")
+    _, _, covariance = whitening.moments(found.select("whitened"))
+    error = float(abs(covariance - np.eye(len(covariance))).max(initial=0))
+    explained = F.array(*[F.lit(float(v / model.trace) if model.trace else 0.0) for v in model.variances])
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+        "whitened", F.get(explained.cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"))
