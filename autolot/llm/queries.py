@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from autolot.llm import (
     exact_dedup, fill_middle, language_id, line_dedup, main_text, mixing, near_dedup, packing, permutation_index,
-    toxicity, whitening,
+    personal_data, toxicity, whitening,
 )
 from autolot.llm.common import staged
 from autolot.sources.tables import read_table
@@ -88,6 +88,20 @@ def fill_middle_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return filled.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest("output"), digest("restored"))
 
 
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document holds personal data. Counts and digest are of the spans found by rule."""
+    docs = read_table(spark, base_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train_span_tagger(docs))
+    order = F.array(*map(F.lit, personal_data.KINDS))
+    listed = lambda spans: F.array_join(F.transform(F.sort_array(F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), F.array_position(order, s["kind"]).alias("place"),
+        F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")).alias("span")))), lambda s: s["span"]), ",")
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS),
+                        F.sha2(listed("known").cast("binary"), 256).alias("base_sha256"),
+                        listed(F.concat("known", "added")).alias("spans"))
+
+
 def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every embedding along the eight components of largest variance, whitened.
 
