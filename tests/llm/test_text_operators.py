@@ -250,15 +250,44 @@ def test_short_passages_go_from_between_other_lines(spark):
     assert [found[i].removed_lines for i in range(len(texts))] == [0] * len(passages) + [len(p) for p in passages] * 2
 
 
-def test_lines_of_equal_hash_but_other_bytes_stay(spark):
+def test_passages_of_equal_hash_but_other_bytes_stay(spark):
     def part(no, first, hash_of=7):
         return {"no": no, "lines": 2, "hash": hash_of, "first": first}
 
     rows = [(1, [part(0, True)], ["a\nb"]), (2, [part(0, False), part(1, False)], ["a\nb", "x\ny"]),
-            (3, [part(0, True, 8)], ["c\nd"]), (4, [part(0, False, 8)], ["c\nd"]), (5, None, None)]
+            (3, [part(0, True, 8)], ["c\nd"]), (4, [part(0, False, 8)], ["c\nd"])]
     marked = spark.createDataFrame(rows, "_row int, _repeats array<struct<no: int, lines: int, hash: long, "
-                                         "first: boolean>>, _chunks array<string>")
-    assert [tuple(r) for r in line_dedup._unlike_first(marked).collect()] == [(2, [1])]
+                                         "first: boolean>>, _texts array<string>")
+    assert [tuple(r) for r in line_dedup._unlike_first(marked).collect()] == [(2, [(1, 2)])]
+
+
+def plainly_deduplicated(texts):
+    """Text by text, without lines of a pair that stands earlier and doesn't overlap its first occurrence."""
+    first, left = {}, []
+    for doc, text in enumerate(texts):
+        lines = text.split("\n")
+        full = [i for i, line in enumerate(lines) if line.strip(" \t\r")]
+        gone = set()
+        for no, (a, b) in enumerate(zip(full, full[1:], strict=False)):
+            seen = first.setdefault("\n".join(lines[a:b + 1]), (doc, no))
+            if seen[0] != doc or no - seen[1] > 1:
+                gone.update(range(a, b + 1))
+        rest = [] if full and gone.issuperset(full) else [x for i, x in enumerate(lines) if i not in gone]
+        left.append("\n".join(rest))
+    return left
+
+
+def test_equals_plain_removal_of_repeated_pairs(spark):
+    rng = random.Random(9)
+    passages = [[rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(rng.randrange(1, 12))] for _ in range(40)]
+    texts = ["\n".join(x for _ in range(rng.randrange(1, 6)) for x in rng.choice(passages)) for _ in range(150)]
+    texts += ["q1\nq1\nq1", "q2\nq2\nq2\nq2", "q3\nq3", "one line", "", *texts[:5]]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    expected = plainly_deduplicated(texts)
+    found = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == expected
+    kept = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs, keep_emptied=False).collect()}
+    assert kept == {i: t for i, t in enumerate(expected) if t or not texts[i].strip()}
 
 
 @pytest.mark.parametrize("rows", [0, 1])
