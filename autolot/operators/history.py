@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from autolot.schema import LISTING_COLUMNS
+
 LISTING = ["source", "listing_id"]
 CURRENT_VALUES = ["make", "model", "year", "mileage_km", "price_tnd", "region", "seller_phone",
                   "scraped_at"]
@@ -17,45 +19,58 @@ CURRENT_COLUMNS = (["source", "listing_id", "first_run_id", "last_run_id", "runs
                    + CURRENT_VALUES)
 
 
-def _as_state(kept_run: DataFrame) -> DataFrame:
-    """Kept rows in the shape of the current-state table (one run each)."""
-    return kept_run.select(
-        *LISTING,
-        F.col("run_id").alias("first_run_id"),
-        F.col("run_id").alias("last_run_id"),
-        F.array(F.col("run_id")).alias("run_ids"),
-        *CURRENT_VALUES,
-    )
+def merge_current(state: DataFrame | None, kept: DataFrame) -> DataFrame:
+    """The current-state table after the kept rows of further runs: the row of the
+    greatest run wins. Every run must be merged once only; their order doesn't matter.
 
+    ``final`` is false throughout, since any listing may come back.
+    """
+    rows = kept.select(*LISTING, F.col("run_id").alias("first_run_id"), F.col("run_id").alias("last_run_id"),
+                       F.lit(1).cast("long").alias("runs_seen"), *CURRENT_VALUES)
+    if state is not None:
+        rows = rows.unionByName(state.select(rows.columns))
+    latest = F.max_by(F.struct(*CURRENT_VALUES), "last_run_id")
+    merged = rows.groupBy(*LISTING).agg(
+        F.min("first_run_id").alias("first_run_id"), F.max("last_run_id").alias("last_run_id"),
+        F.sum("runs_seen").alias("runs_seen"), latest.alias("latest"))
+    return merged.select(*LISTING, "first_run_id", "last_run_id", "runs_seen", "latest.*", F.lit(False).alias("final"))
 
-def merge_state(state: DataFrame | None, kept_rows: DataFrame) -> DataFrame:
-    """Upsert kept rows (of one or more runs) into the current-state table.
 
-    The row of the greatest run wins; first and last runs and the set of runs
-    seen are merged.  The merge is idempotent and order-independent, so
-    replaying a run, or merging all runs at once, gives the same table.
-    State carries ``run_ids``; ``current_state`` drops it.
-    """
-    incoming = _as_state(kept_rows)
-    both = incoming if state is None else state.select(incoming.columns).unionByName(incoming)
-    latest = F.max_by(F.struct(*CURRENT_VALUES), F.col("last_run_id"))
-    merged = both.groupBy(*LISTING).agg(
-        F.min("first_run_id").alias("first_run_id"),
-        F.max("last_run_id").alias("last_run_id"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("run_ids")))).alias("run_ids"),
-        latest.alias("_v"),
-    )
-    return merged.select(*LISTING, "first_run_id", "last_run_id", "run_ids",
-                         *[F.col("_v." + c).alias(c) for c in CURRENT_VALUES])
+def current_listings(kept: DataFrame) -> DataFrame:
+    """The current-state table of all runs at once."""
+    return merge_current(None, kept).select(*CURRENT_COLUMNS)
 
 
-def current_state(state: DataFrame) -> DataFrame:
-    return state.withColumn("runs_seen", F.size("run_ids").cast("bigint")).select(*CURRENT_COLUMNS)
+VERSION_VALUES = [name for name in LISTING_COLUMNS if name not in (*LISTING, "scraped_at")]
 
 
-def current_listings(kept: DataFrame) -> DataFrame:
-    """The current-state table from all runs at once (equal to run-by-run merging)."""
-    return current_state(merge_state(None, kept))
+def merge_versions(state: DataFrame | None, kept: DataFrame) -> DataFrame:
+    """Every version of each listing with the runs it was valid in.
+
+    ``kept`` holds rows of runs later than all in ``state``, the open versions so far.
+    A version starts where a listing's row differs from the one before it in any
+    field but ``scraped_at``; null equals null. ``final`` tells that a later version
+    has taken its place.
+    """
+    rows = kept.select(*LISTING, F.col("run_id").alias("valid_from_run"), F.lit(1).cast("long").alias("runs_seen"),
+                       F.struct(*VERSION_VALUES).alias("fields"), F.lit(None).cast("long").alias("version"),
+                       F.lit(None).cast("array<string>").alias("changed"))
+    if state is not None:
+        rows = rows.unionByName(state.select(*LISTING, "valid_from_run", "runs_seen", "fields", "version", "changed"))
+    runs = Window.partitionBy(*LISTING).orderBy("valid_from_run")
+    differs = [F.when(~F.col(f"before.{name}").eqNullSafe(F.col(f"fields.{name}")), F.lit(name)) for name in VERSION_VALUES]
+    compared = rows.withColumn("before", F.lag("fields").over(runs)).withColumn("changed", F.coalesce(
+        "changed", F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))))
+    starts = F.col("version").isNotNull() | F.col("before").isNull() | (F.size("changed") > 0)
+    # An open version comes first of its listing's rows and brings its number with it.
+    numbered = compared.withColumn("number", F.sum(F.when(starts, F.coalesce("version", F.lit(1).cast("long")))).over(runs))
+    first = F.min_by(F.struct("fields", "changed"), "valid_from_run")
+    versions = numbered.groupBy(*LISTING, F.col("number").alias("version")).agg(
+        F.min("valid_from_run").alias("valid_from_run"), F.sum("runs_seen").alias("runs_seen"), first.alias("first"))
+    following = F.lead("valid_from_run").over(Window.partitionBy(*LISTING).orderBy("version"))
+    return versions.withColumn("valid_to_run", following).select(
+        *LISTING, "version", "valid_from_run", "valid_to_run", "runs_seen", "first.*",
+        F.col("valid_to_run").isNotNull().alias("final"))
 
 
 def listing_price_history(kept: DataFrame) -> DataFrame:

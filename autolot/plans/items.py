@@ -48,6 +48,19 @@ def kept_listings(outcomes: DataFrame) -> DataFrame:
     return as_listing_record(outcomes.filter(F.col("outcome") == "kept"))
 
 
+def kept_rows(items: DataFrame, as_of_year: int = 2024, columns: list[str] | None = None) -> DataFrame:
+    """The surviving listing rows straight from the items, for jobs that don't need the rejects.
+
+    The first valid item of a key is found by a minimum that is combined before the one
+    shuffle, with only ``columns`` (default: seq and all listing fields) beside the key.
+    """
+    valid = as_listing_record(with_errors(items, as_of_year).filter(F.col("outcome") == "valid"))
+    names = [c for c in columns or ITEM_KEEP_COLUMNS if c not in LISTING_KEY] or ["seq"]
+    first = valid.groupBy(*LISTING_KEY).agg(F.min_by(F.struct(*names), "seq").alias("first"))
+    order = [c for c in ITEM_KEEP_COLUMNS if c in LISTING_KEY or c in names]
+    return first.select(*[F.col(c if c in LISTING_KEY else f"first.{c}") for c in order])
+
+
 def reject_rows(outcomes: DataFrame) -> DataFrame:
     """Every dropped item: invalid ones with their errors, duplicates with the
     seq that was kept and an empty error list."""

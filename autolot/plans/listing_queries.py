@@ -18,6 +18,7 @@ from autolot.operators.dedup import one_per_seq
 from autolot.plans import items as item_ops
 from autolot.plans.item_job import materialize_outcomes, run_item_job
 from autolot.session import job_dir, use_utc
+from autolot.sources.run_tables import apply_runs
 from autolot.sources.sinks import read_listings, write_listings, write_rejects, write_run_metrics
 from autolot.sources.tables import read_table
 
@@ -29,8 +30,9 @@ def _items(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "listing_items")
 
 
-def _kept(spark: SparkSession, base_dir: str) -> DataFrame:
-    return item_ops.kept_listings(item_ops.item_outcomes(_items(spark, base_dir), AS_OF_YEAR))
+def _kept(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Kept rows with the named columns, or with all."""
+    return item_ops.kept_rows(_items(spark, base_dir), AS_OF_YEAR, list(columns))
 
 
 def item_validation_dedup_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,19 +95,19 @@ def raw_price_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def region_fuel_price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market.region_fuel_price_summary(_kept(spark, base_dir))
+    return market.region_fuel_price_summary(_kept(spark, base_dir, "region", "fuel_type", "price_tnd", "mileage_km"))
 
 
 def make_model_price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market.make_model_price_summary(_kept(spark, base_dir))
+    return market.make_model_price_summary(_kept(spark, base_dir, "make", "model", "year", "price_tnd"))
 
 
 def monthly_market_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market.monthly_market_trend(_kept(spark, base_dir))
+    return market.monthly_market_trend(_kept(spark, base_dir, "make", "scraped_at", "price_tnd", "mileage_km"))
 
 
 def seller_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market.seller_inventory(_kept(spark, base_dir))
+    return market.seller_inventory(_kept(spark, base_dir, "seller_phone", "seller_name", "price_tnd", "scraped_at"))
 
 
 def approx_distinct_listings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,57 +116,49 @@ def approx_distinct_listings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market.approx_price_quantiles(_kept(spark, base_dir))
+    return market.approx_price_quantiles(_kept(spark, base_dir, "make", "price_tnd"))
 
 
 def listing_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.listing_price_history(_kept(spark, base_dir))
+    return history.listing_price_history(_kept(spark, base_dir, "price_tnd"))
 
 
 def new_and_removed_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = read_table(spark, base_dir, "crawl_runs")
-    return history.new_and_removed_listings(_kept(spark, base_dir), runs)
+    return history.new_and_removed_listings(_kept(spark, base_dir, "source"), runs)
 
 
 def listing_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.listing_lifecycle(_kept(spark, base_dir))
+    return history.listing_lifecycle(_kept(spark, base_dir, "scraped_at", "posted_at", "price_tnd"))
 
 
 def listing_days_on_market(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.days_on_market(_kept(spark, base_dir))
+    return history.days_on_market(_kept(spark, base_dir, "scraped_at", "posted_at"))
 
 
 def comparable_price_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Asking prices against those of comparable cars, to find bargains and overpriced cars."""
-    return market.comparable_prices(history.current_listings(_kept(spark, base_dir)))
+    return market.comparable_prices(history.current_listings(_kept(spark, base_dir, *history.CURRENT_VALUES)))
 
 
 def field_completeness_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return field_completeness(_items(spark, base_dir))
 
 
-def current_listing_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge each run's kept listings into the current-state table, run by run
-    in run order, each version written to the job folder.
+def current_listing_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the kept listings of runs not merged yet into the current-state table
+    at ``root`` (a fresh job folder if not given)."""
+    state = apply_runs(_kept(spark, base_dir, *history.CURRENT_VALUES), root or job_dir(spark, "current"), history.merge_current)
+    return state.select(*history.CURRENT_COLUMNS)
 
-    The run list comes from ``crawl_runs`` (one row per crawl, dozens per
-    year); each merge reads the previous version and one run's rows.
-    """
-    out = job_dir(spark, "current")
-    runs = read_table(spark, base_dir, "crawl_runs")
-    kept_path = f"{out}/kept"
-    _kept(spark, base_dir).write.mode("overwrite").partitionBy("run_id").parquet(kept_path)
-    kept = spark.read.parquet(kept_path)
-    run_ids = [r.run_id for r in runs.select("run_id").distinct().orderBy("run_id").collect()]
-    state = None
-    for i, run_id in enumerate(run_ids):
-        merged = history.merge_state(state, kept.filter(F.col("run_id") == run_id))
-        path = f"{out}/state/v{i:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
-    if state is None:
-        state = history.merge_state(None, kept.filter(F.lit(False)))
-    return history.current_state(state)
+
+def listing_version_history(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Continue the history table at ``root`` (a fresh job folder if not given) with
+    the runs it lacks. Returns every version of each listing."""
+    versions = apply_runs(_kept(spark, base_dir), root or job_dir(spark, "versions"), history.merge_versions, in_order=True)
+    return versions.select(
+        "source", "listing_id", "version", "valid_from_run", "valid_to_run", "runs_seen", "changed",
+        "fields.price_tnd", "fields.mileage_km")
 
 
 def listing_export_to_path(spark: SparkSession, base_dir: str, fmt: str = "parquet",

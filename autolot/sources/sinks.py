@@ -6,7 +6,7 @@ re-running one run replaces exactly its own files and keeps the others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from autolot.plans.items import json_object
@@ -16,15 +16,19 @@ def _dynamic(writer):
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def write_json_lines(kept: DataFrame, path: str) -> None:
-    """JSON Lines per source and run: ``<path>/site=<source>/run_id=<run>/``.
+def write_json_lines(kept: DataFrame, path: str) -> int:
+    """JSON Lines per source and run: ``<path>/site=<source>/run_id=<run>/``. Returns the
+    number of lines, counted as they are written.
 
     Each line holds all 31 listing keys (``site`` repeats ``source`` because
-    partition columns are left out of the files).
+    partition columns are left out of the files). Rows are dealt by source and run
+    first: a small run is one file, a large one several of about equal size.
     """
-    lines = kept.select(F.col("source").alias("site"), "run_id",
-                        json_object(kept).alias("value"))
-    _dynamic(lines.write.partitionBy("site", "run_id")).option("compression", "none").text(path)
+    written = Observation("written")
+    lines = kept.select(F.col("source").alias("site"), "run_id", json_object(kept).alias("value"))
+    dealt = lines.hint("rebalance", F.col("site"), F.col("run_id")).observe(written, F.count(F.lit(1)).alias("lines"))
+    _dynamic(dealt.write.partitionBy("site", "run_id")).option("compression", "none").text(path)
+    return written.get["lines"]
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:
