@@ -71,14 +71,9 @@ def _convert(v: Column, name: str) -> tuple[Column, Column]:
     return value, value.isNull()
 
 
-def conform_lines(lines: DataFrame) -> DataFrame:
-    """Parse ``path, line_no, line`` rows into listing fields.
-
-    Adds ``corrupt`` (blank, cut short, a leading byte-order mark, or not one
-    JSON object) and ``type_errors`` (fields whose present, non-null value
-    could not be converted, in listing-field order).
-    """
-    line = F.col("line")
+def parse_object(line: Column) -> tuple[Column, Column]:
+    """A line as a VARIANT, and whether it is corrupt: blank, cut short, with a leading
+    byte-order mark, with a key given twice, or else not one JSON object."""
     # The parser stops after the first value, so the line is read as the first of two
     # list elements: only if it is one whole value does the other follow it.
     mark = F.xxhash64(line)
@@ -86,7 +81,16 @@ def conform_lines(lines: DataFrame) -> DataFrame:
     v = F.try_variant_get(pair, "$[0]", "variant")
     whole = F.try_variant_get(pair, "$[1]", "bigint") == mark
     is_object = F.schema_of_variant(v).startswith("OBJECT")
-    corrupt = line.startswith("\ufeff") | ~F.coalesce(whole & is_object, F.lit(False))
+    return v, F.coalesce(line.startswith("\ufeff"), F.lit(False)) | ~F.coalesce(whole & is_object, F.lit(False))
+
+
+def conform_lines(lines: DataFrame) -> DataFrame:
+    """Parse ``path, line_no, line`` rows into listing fields.
+
+    Adds ``corrupt`` (see ``parse_object``) and ``type_errors`` (fields whose present,
+    non-null value could not be converted, in listing-field order).
+    """
+    v, corrupt = parse_object(F.col("line"))
     parsed = lines.select("path", "line_no", F.when(~corrupt, v).alias("_v"),
                           corrupt.alias("corrupt"))
     # Each key is extracted and typed once, in its own projection, so the

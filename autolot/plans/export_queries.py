@@ -17,6 +17,7 @@ from autolot.operators.normalize import canonical_region, fuel_type, gearbox_typ
 from autolot.operators.validate import listing_errors
 from autolot.schema import CONDITIONS, FUEL_TYPES, GEARBOX_TYPES
 from autolot.session import job_dir, use_utc
+from autolot.sources.lines import numbered_lines
 from autolot.sources.tables import read_table
 
 AS_OF_YEAR = 2024
@@ -59,7 +60,9 @@ def normalise_exported(conformed: DataFrame) -> DataFrame:
     """Normalise conformed export rows the way the item path does, keeping
     values that are already canonical (so normalising twice changes nothing)."""
     return conformed.withColumns({
-        "run_id": F.regexp_extract("path", r"([^/]+)\.jsonl$", 1),
+        # The run is a folder or the file itself.
+        "run_id": F.coalesce(F.nullif(F.regexp_extract("path", r"/run_id=([^/]+)/[^/]+$", 1), F.lit("")),
+                             F.regexp_extract("path", r"([^/]+)\.jsonl$", 1)),
         "title": clean_text("title"),
         "make": strip_title("make"),
         "model": strip_title("model"),
@@ -93,6 +96,12 @@ def reprocess_exports(lines: DataFrame, as_of_year: int = AS_OF_YEAR) -> tuple[D
     return clean.select(*CLEAN_COLUMNS), corrupt
 
 
+def reprocess_export_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(clean listings, corrupt lines) of all export files below ``folder``, as ``write_json_lines`` writes them."""
+    use_utc(spark)
+    return reprocess_exports(numbered_lines(spark, folder))
+
+
 def export_reprocessing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reload exports into one clean listing table, written with corrupt lines
     kept apart; returns the clean table."""
