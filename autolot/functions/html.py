@@ -23,6 +23,8 @@ P_CLOSERS = {"address", "article", "aside", "blockquote", "details", "div", "dl"
 # Elements that bound the search for an open <li> or <p> to close.
 LI_SCOPE_STOP = {"ul", "ol", "menu", "table", "td", "th", "body", "html", "button"}
 P_SCOPE_STOP = {"button", "table", "td", "th", "html", "body"}
+# A term or description ends the one before it in its list.
+LIST_TERMS = {"dt", "dd"}
 
 
 # A tag that a page cut short ends in: no text, as in browsers.
@@ -71,9 +73,9 @@ class Page(HTMLParser):
             element.end, element.end_text = len(self.elements), len(self.texts)
         del self._stack[depth:]
 
-    def _close_open(self, tag: str, stop: set[str]) -> None:
+    def _close_open(self, tags: set[str], stop: set[str]) -> None:
         for i in range(len(self._stack) - 1, -1, -1):
-            if self._stack[i].tag == tag:
+            if self._stack[i].tag in tags:
                 self._end(i)
                 return
             if self._stack[i].tag in stop:
@@ -82,9 +84,11 @@ class Page(HTMLParser):
     def handle_starttag(self, tag, attrs):
         self._in_text = False
         if tag == "li":
-            self._close_open("li", LI_SCOPE_STOP)
+            self._close_open({"li"}, LI_SCOPE_STOP)
         if tag in P_CLOSERS:
-            self._close_open("p", P_SCOPE_STOP)
+            self._close_open({"p"}, P_SCOPE_STOP)
+        if tag in LIST_TERMS:
+            self._close_open(LIST_TERMS, {"dl"})
         element = Element(tag, dict(attrs), len(self.elements), len(self.texts))
         self.elements.append(element)
         if tag in VOID_TAGS:
@@ -99,7 +103,7 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag):
         self._in_text = False
-        self._close_open(tag, set())
+        self._close_open({tag}, set())
 
     def handle_comment(self, data):
         self._in_text = False
@@ -192,6 +196,7 @@ def _details(page: Page, profile: SiteProfile) -> dict:
         return [value for text, item in items if label in text for value in values[item.no]]
 
     labels = profile.labels
+    has_specs = any(profile.spec_value_class in e.classes for e in page.elements)
     raw = {key: page.first_text(labelled(label)) for key, label in labels.items()}
     spec_values = [{"label": label, "value": raw[key]} for key, label in labels.items()]
 
@@ -220,7 +225,18 @@ def _details(page: Page, profile: SiteProfile) -> dict:
     raw["image_srcs"] = [e.attrs.get(profile.slide_attr) or "" for e in divs if profile.slide_class in e.classes]
     described = [e for e in by_tag.get("p", []) if profile.description_class in e.classes]
     raw["description"] = " ".join(t for e in described for t in page.texts[e.first_text:e.end_text]) if described else None
-    return {"spec_values": spec_values, **raw}
+    return {"has_specs": has_specs, "spec_values": spec_values, **raw}
+
+
+def definition_list(html: str, list_class: str) -> list[tuple[str, str | None]]:
+    """Terms of the ``dl`` elements of a class, each with the text of the description right after it (else None)."""
+    page = Page(html)
+    found = []
+    for facts in (e for e in page.elements if e.tag == "dl" and list_class in e.classes):
+        for term in (e for e in page.within(facts) if e.tag == "dt"):
+            value = page.elements[term.end] if term.end < facts.end else None
+            found.append((page.text(term), page.text(value) if value is not None and value.tag == "dd" else None))
+    return found
 
 
 def page_features(html: str, profile: SiteProfile = DEFAULT_PROFILE, links_only: bool = False) -> dict:

@@ -30,7 +30,7 @@ SPEC_TYPE = StructType([StructField("label", _S), StructField("value", _S)])
 FEATURE_FIELDS = (
     [StructField("n_cards", IntegerType()), StructField("cards", ArrayType(CARD_TYPE)),
      StructField("has_next", BooleanType()), StructField("next_href", _S),
-     StructField("next_url", _S), StructField("spec_values", ArrayType(SPEC_TYPE))]
+     StructField("next_url", _S), StructField("has_specs", BooleanType()), StructField("spec_values", ArrayType(SPEC_TYPE))]
     + [StructField(n, _S) for n in AD_TEXT_FIELDS]
     + [StructField("phone_nodes", ArrayType(_S)), StructField("image_srcs", ArrayType(_S)),
        StructField("price_text", _S), StructField("description", _S), StructField("parse_error", _S)]

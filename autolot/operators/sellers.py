@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from autolot.functions.text import clean_text
+
 
 def smallest_connected(links: DataFrame) -> DataFrame:
     """``high`` and ``low`` for every value of ``links`` (low < high) but the smallest of each
@@ -49,3 +51,28 @@ def seller_phone_groups(ads: DataFrame) -> DataFrame:
     sizes = phones.groupBy("seller_id").agg(F.count(F.lit(1)).alias("phones"))
     return (phones.join(sizes, "seller_id").join(ad_counts, "seller_id")
             .select("phone", "seller_id", "phones", "ads"))
+
+
+def contact_changes(ads: DataFrame) -> DataFrame:
+    """Sellers whose phones or addresses differ from those of their run before.
+
+    A seller is a source and a cleaned name. Their phones in a run are the digits of all
+    numbers in their ads there, their addresses the cleaned texts; runs without any are
+    skipped for that field. Values are made distinct before they meet in one row, so a
+    seller may have any number of ads.
+    """
+    seller = ["source", "seller_name", "field"]
+    named = ads.select("source", "run_id", clean_text("seller_name").alias("seller_name"), "phones",
+                       clean_text("seller_address").alias("address")).filter("seller_name is not null")
+    phones = F.transform("phones", lambda p: F.struct(F.lit("phone").alias("field"), F.nullif(
+        F.regexp_replace(p, "[^0-9]", ""), F.lit("")).alias("value")))
+    address = F.array(F.struct(F.lit("address").alias("field"), F.col("address").alias("value")))
+    values = named.select("source", "seller_name", "run_id", F.inline(
+        F.concat(F.coalesce(phones, F.array().cast("array<struct<field: string, value: string>>")), address)))
+    by_run = (values.filter("value is not null").distinct()
+              .groupBy(*seller, "run_id").agg(F.array_sort(F.collect_list("value")).alias("now")))
+    runs = Window.partitionBy(*seller).orderBy("run_id")
+    compared = by_run.withColumns({"prev_run_id": F.lag("run_id").over(runs), "before": F.lag("now").over(runs)})
+    return compared.filter("now != before").select(
+        *seller, "run_id", "prev_run_id", F.array_except("now", "before").alias("added"),
+        F.array_except("before", "now").alias("removed"))

@@ -15,6 +15,7 @@ from autolot.functions.numbers import coerce_mileage, free_form_price as parse_f
 from autolot.functions.text import clean_text
 from autolot.functions.vocab import FUEL_MAP, GEARBOX_MAP, CONDITION_MAP, REGION_MAP, lookup
 from autolot.operators import normalize as N
+from autolot.operators.sellers import contact_changes
 from autolot.operators.sellers import seller_phone_groups as group_phones
 from autolot.session import use_utc
 from autolot.sources.tables import read_table
@@ -106,5 +107,10 @@ def seller_phone_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return group_phones(_ads(spark, base_dir))
 
 
+def seller_contact_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sellers whose phone numbers or address changed between runs."""
+    return contact_changes(read_table(spark, base_dir, "seller_contacts").dropDuplicates(["seq"]))
+
+
 def vocabulary_miss_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return vocabulary_misses(_ads(spark, base_dir))

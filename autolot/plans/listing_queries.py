@@ -30,7 +30,7 @@ def _items(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "listing_items")
 
 
-def _kept(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+def kept_items(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     """Kept rows with the named columns, or with all."""
     return item_ops.kept_rows(_items(spark, base_dir), AS_OF_YEAR, list(columns))
 
@@ -76,7 +76,7 @@ def reject_reasons_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def json_projection(spark: SparkSession, base_dir: str) -> DataFrame:
-    return item_ops.json_projection(_kept(spark, base_dir))
+    return item_ops.json_projection(kept_items(spark, base_dir))
 
 
 def make_model_casing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,19 +95,19 @@ def raw_price_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def region_fuel_price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market.region_fuel_price_summary(_kept(spark, base_dir, "region", "fuel_type", "price_tnd", "mileage_km"))
+    return market.region_fuel_price_summary(kept_items(spark, base_dir, "region", "fuel_type", "price_tnd", "mileage_km"))
 
 
 def make_model_price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market.make_model_price_summary(_kept(spark, base_dir, "make", "model", "year", "price_tnd"))
+    return market.make_model_price_summary(kept_items(spark, base_dir, "make", "model", "year", "price_tnd"))
 
 
 def monthly_market_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market.monthly_market_trend(_kept(spark, base_dir, "make", "scraped_at", "price_tnd", "mileage_km"))
+    return market.monthly_market_trend(kept_items(spark, base_dir, "make", "scraped_at", "price_tnd", "mileage_km"))
 
 
 def seller_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market.seller_inventory(_kept(spark, base_dir, "seller_phone", "seller_name", "price_tnd", "scraped_at"))
+    return market.seller_inventory(kept_items(spark, base_dir, "seller_phone", "seller_name", "price_tnd", "scraped_at"))
 
 
 def approx_distinct_listings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,29 +116,29 @@ def approx_distinct_listings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market.approx_price_quantiles(_kept(spark, base_dir, "make", "price_tnd"))
+    return market.approx_price_quantiles(kept_items(spark, base_dir, "make", "price_tnd"))
 
 
 def listing_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.listing_price_history(_kept(spark, base_dir, "price_tnd"))
+    return history.listing_price_history(kept_items(spark, base_dir, "price_tnd"))
 
 
 def new_and_removed_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = read_table(spark, base_dir, "crawl_runs")
-    return history.new_and_removed_listings(_kept(spark, base_dir, "source"), runs)
+    return history.new_and_removed_listings(kept_items(spark, base_dir, "source"), runs)
 
 
 def listing_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.listing_lifecycle(_kept(spark, base_dir, "scraped_at", "posted_at", "price_tnd"))
+    return history.listing_lifecycle(kept_items(spark, base_dir, "scraped_at", "posted_at", "price_tnd"))
 
 
 def listing_days_on_market(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.days_on_market(_kept(spark, base_dir, "scraped_at", "posted_at"))
+    return history.days_on_market(kept_items(spark, base_dir, "scraped_at", "posted_at"))
 
 
 def comparable_price_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Asking prices against those of comparable cars, to find bargains and overpriced cars."""
-    return market.comparable_prices(history.current_listings(_kept(spark, base_dir, *history.CURRENT_VALUES)))
+    return market.comparable_prices(history.current_listings(kept_items(spark, base_dir, *history.CURRENT_VALUES)))
 
 
 def field_completeness_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,14 +148,14 @@ def field_completeness_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def current_listing_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Merge the kept listings of runs not merged yet into the current-state table
     at ``root`` (a fresh job folder if not given)."""
-    state = apply_runs(_kept(spark, base_dir, *history.CURRENT_VALUES), root or job_dir(spark, "current"), history.merge_current)
+    state = apply_runs(kept_items(spark, base_dir, *history.CURRENT_VALUES), root or job_dir(spark, "current"), history.merge_current)
     return state.select(*history.CURRENT_COLUMNS)
 
 
 def listing_version_history(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Continue the history table at ``root`` (a fresh job folder if not given) with
     the runs it lacks. Returns every version of each listing."""
-    versions = apply_runs(_kept(spark, base_dir), root or job_dir(spark, "versions"), history.merge_versions, in_order=True)
+    versions = apply_runs(kept_items(spark, base_dir), root or job_dir(spark, "versions"), history.merge_versions, in_order=True)
     return versions.select(
         "source", "listing_id", "version", "valid_from_run", "valid_to_run", "runs_seen", "changed",
         "fields.price_tnd", "fields.mileage_km")
@@ -166,7 +166,7 @@ def listing_export_to_path(spark: SparkSession, base_dir: str, fmt: str = "parqu
     """Write the kept listings with all 31 fields once to ``path`` (a fresh job
     folder if not given) as ``fmt``: json, parquet or csv.  Returns the main
     columns of what was written, read back."""
-    kept = item_ops.as_listing_record(_kept(spark, base_dir)).drop("seq", "run_id")
+    kept = item_ops.as_listing_record(kept_items(spark, base_dir)).drop("seq", "run_id")
     path = path or job_dir(spark, f"export-{fmt}")
     write_listings(kept, path, fmt)
     return read_listings(spark, path, kept.schema, fmt).select(

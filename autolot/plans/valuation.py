@@ -90,7 +90,7 @@ def predict_with(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def _kept(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     """Kept listings written once to the job folder; training reads the table
     several times (indexing, imputation, boosting rounds)."""
-    listing_queries._kept(spark, base_dir).write.mode("overwrite").parquet(f"{out}/kept")
+    listing_queries.kept_items(spark, base_dir).write.mode("overwrite").parquet(f"{out}/kept")
     return spark.read.parquet(f"{out}/kept")
 
 
@@ -167,7 +167,7 @@ def backtest(priced: DataFrame) -> DataFrame:
 
 def price_model_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test the price model on each quarter's new listings, trained on earlier quarters only."""
-    kept = listing_queries._kept(spark, base_dir).filter(F.col("price_tnd") > 0)
+    kept = listing_queries.kept_items(spark, base_dir).filter(F.col("price_tnd") > 0)
     runs = read_table(spark, base_dir, "crawl_runs").select(
         "run_id", F.to_date(F.date_trunc("quarter", "started_at")).alias("quarter"))
     return backtest(kept.join(runs, "run_id"))

@@ -86,6 +86,11 @@ EXPORT_LINES_SCHEMA = StructType([
 
 HOST_DELAYS_SCHEMA = StructType([StructField("domain", _S), StructField("delay_s", _D)])
 
+SELLER_CONTACTS_SCHEMA = StructType([
+    StructField("seq", _L), StructField("source", _S), StructField("run_id", _S), StructField("url", _S),
+    StructField("seller_name", _S), StructField("phones", ArrayType(_S)), StructField("seller_address", _S),
+])
+
 TABLE_SCHEMAS = {
     "crawl_runs": CRAWL_RUNS_SCHEMA,
     "page_archive": PAGE_ARCHIVE_SCHEMA,
@@ -93,4 +98,6 @@ TABLE_SCHEMAS = {
     "ad_texts": AD_TEXTS_SCHEMA,
     "export_lines": EXPORT_LINES_SCHEMA,
     "host_delays": HOST_DELAYS_SCHEMA,
+    "partner_pages": PAGE_ARCHIVE_SCHEMA,
+    "seller_contacts": SELLER_CONTACTS_SCHEMA,
 }

@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,12 +19,10 @@ LOG_SCHEMA = "number long, batch string, run_id string"
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet table at ``path``, or an empty one if nothing was written there yet."""
-    try:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException as problem:
-        if problem.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
 def _stored_rows(spark: SparkSession, root: str, schema: StructType, batches: list[str]) -> DataFrame:
