@@ -15,6 +15,7 @@ from autolot.functions.text import strip_title
 from autolot.operators import history, market
 from autolot.operators.completeness import field_completeness
 from autolot.operators.dedup import one_per_seq
+from autolot.operators.price_index import price_index
 from autolot.plans import items as item_ops
 from autolot.plans.item_job import materialize_outcomes, run_item_job
 from autolot.session import job_dir, use_utc
@@ -141,6 +142,14 @@ def comparable_price_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return market.comparable_prices(history.current_listings(kept_items(spark, base_dir, *history.CURRENT_VALUES)))
 
 
+def market_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Asking prices month by month for like cars, 100 in the first month."""
+    runs = read_table(spark, base_dir, "crawl_runs").select("run_id", F.to_date(F.date_trunc("month", "started_at")).alias("month"))
+    kept = kept_items(spark, base_dir, "make", "model", "year", "price_tnd")
+    priced = kept.filter((F.col("price_tnd") > 0) & (F.col("price_tnd") < float("inf")) & F.col("year").isNotNull())
+    return price_index(priced.join(runs, "run_id"))
+
+
 def field_completeness_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return field_completeness(_items(spark, base_dir))
 

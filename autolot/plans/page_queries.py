@@ -142,7 +142,8 @@ def discover_links(pages: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFr
     numbered = number_pages(index, runs).checkpoint()
     reached = (numbered.join(pages.select("run_id", "url", "n_cards", "cards"), ["run_id", "url"])
                .filter(F.col("n_cards") > 0))
-    cards = reached.select("run_id", "page_no", F.explode("cards").alias("c"))
+    # A malformed link has no url.
+    cards = reached.select("run_id", "page_no", F.explode("cards").alias("c")).filter("c.url is not null")
     best = F.min(F.struct(F.col("page_no").alias("source_page"), F.col("c.url").alias("url")))
     links = (cards.groupBy("run_id", link_key(F.col("c.url")).alias("_key")).agg(best.alias("_b"))
              .select("run_id", "_b.url", "_b.source_page"))

@@ -1,7 +1,7 @@
 """Price model: train on clean listings, report holdout error, predict prices.
 
-A Spark ML pipeline (imputation, category indexing and encoding, a gradient
-boosted tree regressor on log price) trained and applied on executors.  The
+A Spark ML pipeline (category means and a gradient boosted tree regressor
+on log price) trained and applied on executors.  The
 holdout is a deterministic hash of (source, listing_id), so a listing never
 sits on both sides and every run splits the same way.
 """
@@ -9,7 +9,7 @@ sits on both sides and every run splits the same way.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, TargetEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,43 +25,48 @@ from autolot.sources.tables import read_table
 CATEGORICAL = ["make", "model", "fuel_type", "gearbox_type", "global_status", "region"]
 NUMERIC = ["year", "mileage_km"]
 HOLDOUT_PERCENT = 20
+BUCKETS = 4096
 
 
-def holdout_flag(df: DataFrame) -> F.Column:
+def holdout_flag() -> F.Column:
     """True for about 20 percent of listings, by a hash of (source, listing_id)."""
-    bucket = F.pmod(F.xxhash64(F.col("source"), F.col("listing_id")), F.lit(100))
+    bucket = F.pmod(F.xxhash64("source", "listing_id"), F.lit(100))
     return bucket < HOLDOUT_PERCENT
 
 
 def model_features(df: DataFrame) -> DataFrame:
-    """Feature columns; categorical nulls become their own level, numeric
-    nulls are imputed inside the pipeline, so no row is dropped."""
-    cols = {c: F.coalesce(F.concat(F.lit("v:"), F.col(c).cast("string")), F.lit("(none)"))
-            for c in CATEGORICAL}
-    cols.update({c + "_num": F.col(c).cast("double") for c in NUMERIC})
+    """Feature columns. Categories become the number of one of ``BUCKETS`` by their hash, nulls
+    among them, so their free text needs no list of labels. Unknown numbers become -1, which the trees
+    can tell from all others; no row is dropped."""
+    bucket = lambda *names: F.pmod(F.xxhash64(*names), F.lit(BUCKETS)).cast("double")
+    cols = {c + "_bucket": bucket(c) for c in CATEGORICAL}
+    cols["make_model_bucket"] = bucket("make", "model")
+    cols.update({c + "_num": F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in NUMERIC})
     cols["negotiable_num"] = F.coalesce(F.col("negotiable").cast("double"), F.lit(0.0))
     return df.withColumns(cols)
 
 
 def price_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=c + "_idx", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[c + "_idx" for c in CATEGORICAL],
-                            outputCols=[c + "_vec" for c in CATEGORICAL], handleInvalid="keep")
-    imputer = Imputer(inputCols=[c + "_num" for c in NUMERIC],
-                      outputCols=[c + "_imp" for c in NUMERIC], strategy="median")
+    """Boosted trees on the mean log price of each category and on the numeric features."""
+    categories = [*CATEGORICAL, "make_model"]
+    encoder = TargetEncoder(inputCols=[c + "_bucket" for c in categories], outputCols=[c + "_mean" for c in categories],
+                            labelCol="log_price", targetType="continuous", handleInvalid="keep", smoothing=5.0)
+    # The encoder's columns are marked as categories; a computed column is a plain number.
+    levels = SQLTransformer(statement="SELECT *, {} FROM __THIS__".format(
+        ", ".join(f"{c}_mean + 0D AS {c}_level" for c in categories)))
     assembler = VectorAssembler(
-        inputCols=[c + "_vec" for c in CATEGORICAL] + [c + "_imp" for c in NUMERIC] + ["negotiable_num"],
+        inputCols=[c + "_level" for c in categories] + [c + "_num" for c in NUMERIC] + ["negotiable_num"],
         outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol="log_price", predictionCol="log_pred",
                        maxIter=30, maxDepth=5, stepSize=0.1, seed=7)
-    return Pipeline(stages=indexers + [encoder, imputer, assembler, gbt])
+    return Pipeline(stages=[encoder, levels, assembler, gbt])
 
 
 def train_price_model(rows: DataFrame, model_path: str) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training side of priced rows, save the model, and return it
     with the holdout metrics (rmse, mae, r2, baseline_rmse)."""
     priced = model_features(rows.filter(F.col("price_tnd") > 0)).withColumn(
-        "log_price", F.log(F.col("price_tnd"))).withColumn("_holdout", holdout_flag(rows))
+        "log_price", F.log(F.col("price_tnd"))).withColumn("_holdout", holdout_flag())
     train = priced.filter(~F.col("_holdout"))
     test = priced.filter(F.col("_holdout"))
     model = price_pipeline().fit(train)
@@ -94,6 +99,44 @@ def _kept(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/kept")
 
 
+def train_range_model(rows: DataFrame, path: str, share: float = 0.8) -> None:
+    """Learn from priced ``rows`` the range that holds the price of about ``share`` of like cars,
+    and save the model at ``path``.
+
+    The price model is fitted to three quarters of the listings. How far it misses the
+    prices of the others, up and down, gives the range around its predictions.
+    """
+    priced = model_features(rows.filter(F.col("price_tnd") > 0)).withColumn("log_price", F.log("price_tnd"))
+    apart = F.pmod(F.xxhash64(F.lit("range"), "source", "listing_id"), F.lit(4)) == 0
+    model = price_pipeline().fit(priced.filter(~apart))
+    model.write().save(f"{path}/prices")
+    edge = (1 - share) / 2
+    misses = model.transform(priced.filter(apart)).select((F.col("log_price") - F.col("log_pred")).alias("miss"))
+    (misses.agg(F.percentile_approx("miss", [edge, 1 - edge], 10000).alias("edges"))
+     .select(*[F.coalesce(F.get("edges", i), F.lit(0.0)).alias(name) for i, name in enumerate(("below", "above"))])
+     .write.parquet(f"{path}/range"))
+
+
+def predict_range(rows: DataFrame, path: str) -> DataFrame:
+    """Add ``low_price`` and ``high_price`` by the model saved at ``path``."""
+    below, above = rows.sparkSession.read.parquet(f"{path}/range").first()
+    guessed = PipelineModel.load(f"{path}/prices").transform(model_features(rows))
+    edge = lambda miss: F.exp(F.col("log_pred") + F.lit(miss))
+    return guessed.select(*rows.columns, edge(below).alias("low_price"), edge(above).alias("high_price"))
+
+
+def price_range_prediction(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """The price range of every kept listing, by the model saved at ``model_path``; without one,
+    a model is trained on the listings that are not held out and saved first."""
+    out = job_dir(spark, "price-range")
+    kept = _kept(spark, base_dir, out).withColumn("holdout", holdout_flag())
+    if model_path is None:
+        model_path = f"{out}/model"
+        train_range_model(kept.filter(~F.col("holdout")), model_path)
+    return predict_range(kept, model_path).select(
+        "seq", "source", "listing_id", "price_tnd", "holdout", "low_price", "high_price")
+
+
 def price_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on clean priced listings; save the model and its holdout metrics."""
     out = job_dir(spark, "price-model")

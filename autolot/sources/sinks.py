@@ -6,7 +6,7 @@ re-running one run replaces exactly its own files and keeps the others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from autolot.plans.items import json_object
@@ -54,8 +54,17 @@ CSV_TEXT = {"escape": '"', "quoteAll": True, "nullValue": "\\N", "emptyValue": "
             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def _csv_text(text: Column) -> Column:
+    r"""Text that could be taken for the null mark ``\N`` gets one more backslash."""
+    return F.when(text.rlike(r"^\\+N$"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _text_of_csv(text: Column) -> Column:
+    return F.when(text.rlike(r"^\\\\+N$"), F.substring(text, 2, 1 << 30)).otherwise(text)
+
+
 def write_listings(df: DataFrame, path: str, fmt: str = "json") -> None:
-    """Write rows once to ``path`` in ``fmt`` (json, parquet or csv), UTF-8.
+    """Write rows to the new folder ``path`` in ``fmt`` (json, parquet or csv), UTF-8.
 
     Array columns are JSON-encoded for CSV, which has no array type.
     """
@@ -64,9 +73,10 @@ def write_listings(df: DataFrame, path: str, fmt: str = "json") -> None:
     writer_df = df
     if fmt == "csv":
         writer_df = df.select(*[
-            F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "array" else F.col(f.name)
+            F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "array"
+            else _csv_text(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "string" else F.col(f.name)
             for f in df.schema.fields])
-    writer = writer_df.write.mode("overwrite").format(fmt)
+    writer = writer_df.write.format(fmt)
     if fmt == "json":
         writer = writer.option("ignoreNullFields", "false").option(
             "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
@@ -91,5 +101,6 @@ def read_listings(spark, path: str, schema, fmt: str = "json") -> DataFrame:
            .options(multiLine=True, **CSV_TEXT).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
            .csv(path))
     return raw.select(*[
-        F.from_json(F.col(f.name), f.dataType).alias(f.name) if f.name in array_cols else F.col(f.name)
+        F.from_json(F.col(f.name), f.dataType).alias(f.name) if f.name in array_cols
+        else _text_of_csv(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "string" else F.col(f.name)
         for f in schema.fields])

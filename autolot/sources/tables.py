@@ -34,4 +34,4 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{base_dir.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}{{.parquet,-*.parquet}}")

@@ -69,7 +69,7 @@ def test_pagination_cycles_caps_and_empty_pages(spark):
     seed = f"{site}/fr/occasion"
     pages = [
         # Run A: 1 -> 2 -> 3 -> back to 1 (a cycle).
-        ("A", seed, index_page(["/fr/occasion/x/1"], "/fr/occasion/2")),
+        ("A", seed, index_page(["/fr/occasion/x/1", "http://[broken/7"], "/fr/occasion/2")),
         ("A", f"{seed}/2", index_page(["/fr/occasion/x/1#p", "/fr/occasion/x/2?b=1&a=2"], "/fr/occasion/3")),
         ("A", f"{seed}/3", index_page(["fr/occasion/x/3", "/fr/occasion/x/2?a=2&b=1"], "/fr/occasion")),
         # Run B: capped at 2 pages; page 3 is never reached.

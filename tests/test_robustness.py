@@ -66,7 +66,7 @@ def test_only_whole_single_objects_conform(spark):
 
 @pytest.mark.parametrize("fmt", ["json", "parquet", "csv"])
 def test_export_round_trip(spark, scratch, fmt):
-    texts = [" Golf\n7 ", 'say "hi", ok', "", None, "a\\b", "é\tß"]
+    texts = [" Golf\n7 ", 'say "hi", ok', "", None, "a\\b", "é\tß", "\\N", "\\\\N", "N"]
     rows = [{f.name: None for f in LISTING_SCHEMA.fields} | {"listing_id": str(i), "title": t, "image_urls": ["x", ""]}
             for i, t in enumerate(texts)]
     listings = spark.createDataFrame(rows, LISTING_SCHEMA)

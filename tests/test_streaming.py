@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from autolot.plans.items import item_outcomes, kept_listings, run_counts
+from autolot.sources.tables import read_table_stream
 from autolot.streaming import ingest
 from test_items import ROWS, frame
 
@@ -59,3 +60,13 @@ def test_lower_seq_in_a_later_batch_counts_once(spark, scratch):
     assert sorted((r.seq, r.listing_id) for r in ingest.read_kept(spark, out).collect()) == [(2, "b"), (5, "a")]
     total = ingest.running_totals(spark, out).first()
     assert (total.validated, total.invalid, total.duplicate, total.written) == (4, 0, 2, 2)
+
+
+def test_stream_leaves_tables_of_like_names_alone(spark, scratch):
+    rows = spark.createDataFrame([("h", 1.0)], "domain string, delay_s double")
+    for name in ("host_delays.parquet", "host_delays-2.parquet", "host_delays_old.parquet"):
+        rows.withColumn("domain", F.lit(name)).write.parquet(f"{scratch}/{name}")
+    query = (read_table_stream(spark, scratch, "host_delays").writeStream.format("memory").queryName("like_names")
+             .option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert {r["domain"] for r in spark.table("like_names").collect()} == {"host_delays.parquet", "host_delays-2.parquet"}
