@@ -24,7 +24,7 @@ def _with_lines(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``_lines`` and the places ``_full`` of those that are not blank."""
     return rows.withColumn("_lines", F.split(text, "\n", -1)).withColumn("_full", F.filter(
         F.sequence(F.lit(0), F.size("_lines") - 1),
-        lambda i: F.trim(F.translate(F.get("_lines", i), "\t\r", "")) != ""))
+        lambda i: F.btrim(F.get("_lines", i), F.lit(" \t\r")) != ""))
 
 
 def hashed_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -66,7 +66,8 @@ def _repeated(places: DataFrame, name: str) -> DataFrame:
 def repeated_passages(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``row``, its number of ``lines`` that are not blank, and ``repeats``: its passages
     whose hash occurs more than once, chunks and pairs of lines."""
-    hashed = staged(hashed_lines(docs, key, text).filter(F.size("own") > 1), "line-hashes")
+    # Filtered as written: before, the filter would split and hash every text again.
+    hashed = staged(hashed_lines(docs, key, text), "line-hashes").filter(F.size("own") > 1)
     cut = hashed.withColumn("ends", chunk_ends("own"))
     chunks = F.filter(F.transform("ends", lambda end, i: F.struct(
         F.coalesce(F.get("ends", i - 1) + 1, F.lit(0)).alias("start"), end.alias("end"))), lambda c: c.end > c.start)
