@@ -1,10 +1,11 @@
 """Approximate nearest neighbours with a permutation index.
 
-A vector is represented by its nearest pivots in order. Each block of vectors
-keeps one inverted file per pivot, which lists the vectors that have the pivot
-near and its rank for them. A query reads the files of its own near pivots, adds
-up how far the ranks agree (the footrule distance, smaller for like orders), and
-reranks the closest part of the block by the exact inner product.
+A vector is represented by its nearest pivots in order. An inverted file per pivot
+and rank level marks the vectors that have the pivot at least that near. A query adds
+up the files of its own near pivots; the more marks a vector has, the smaller its
+footrule distance from the query, ranks taken by level. The closest part of each
+block is reranked by the exact inner product. Files are bitmaps over a block of
+vectors, so that one matrix product adds them up for many queries.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ from pyspark.sql import functions as F
 from autolot.llm.common import staged
 from autolot.session import ship_package
 
-PIVOTS, NEAR, RERANKED = 512, 256, 0.1
+PIVOTS, RERANKED = 256, 0.05
+#: Ranks count as nearest quarter, nearest half, or far.
+LEVELS = (0.25, 0.5)
+QUERIES_AT_ONCE = 512
 
 
 def _usable(vector: Column) -> Column:
@@ -28,13 +32,14 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
-def _near_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The nearest pivots of each vector, nearest first."""
-    near = min(NEAR, len(pivots))
-    likeness = vectors @ pivots.T
-    some = np.argpartition(-likeness, near - 1, axis=1)[:, :near]
-    order = np.argsort(-np.take_along_axis(likeness, some, 1), axis=1, kind="stable")
-    return np.take_along_axis(some, order, 1)
+def _files(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The inverted files of some vectors as columns, pivot by pivot and level by level: 1 where a
+    vector (row) has the pivot within the level."""
+    order = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")
+    marks = np.zeros((len(LEVELS), len(vectors), len(pivots)), "f4")
+    for level, share in enumerate(LEVELS):
+        np.put_along_axis(marks[level], order[:, :max(int(share * len(pivots)), 1)], 1, axis=1)
+    return np.concatenate(marks, axis=1)
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -46,41 +51,38 @@ class Block:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray):
         order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors, self.pivots = ids[order], vectors[order], pivots
-        self.near = min(NEAR, len(pivots))
-        posted = _near_pivots(self.vectors.astype("f4"), pivots).ravel()
-        order = np.argsort(posted, kind="stable")
-        self.rows, self.ranks = order // self.near, order % self.near
-        self.files = np.searchsorted(posted[order], np.arange(len(pivots) + 1))
-
-    def search(self, own: int, vector: np.ndarray, pivots: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of the best ``k`` vectors that are not ``own``."""
-        agreement = np.zeros(len(self.ids), "i4")
-        gain = self.near - np.abs(np.arange(self.near)[:, None] - np.arange(self.near))
-        for rank, pivot in enumerate(pivots.tolist()):
-            lo, hi = self.files[pivot], self.files[pivot + 1]
-            agreement[self.rows[lo:hi]] += gain[rank][self.ranks[lo:hi]]
-        agreement[self.ids == own] = -1
+        self.ids, self.vectors, self.pivots = ids[order], vectors[order].astype("f8"), pivots
+        self.files = _files(self.vectors.astype("f4"), pivots)
+
+    def search(self, own: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query ids and inner products of the best ``k`` vectors that are not its ``own``."""
         want = max(int(RERANKED * len(self.ids)), 10 * k)
-        least = np.partition(agreement, -want)[-want] if want < len(agreement) else 0
-        rows = np.flatnonzero(agreement >= max(least, 0))
-        score = self.vectors[rows].astype("f8") @ vector
-        if len(rows) > k:
-            rows, score = (x[score >= np.partition(score, -k)[-k]] for x in (rows, score))
-        best = np.lexsort((self.ids[rows], -score))[:k]
-        return self.ids[rows[best]], score[best]
+        for start in range(0, len(own), QUERIES_AT_ONCE):
+            some = queries[start:start + QUERIES_AT_ONCE]
+            agreement = _files(some.astype("f4"), self.pivots) @ self.files.T
+            least = np.partition(agreement, -want, axis=1)[:, -want] if want < len(self.ids) else np.zeros(len(some))
+            for name, query, marks, enough in zip(own[start:], some, agreement, least, strict=False):
+                rows = np.flatnonzero(marks >= enough)
+                rows = rows[self.ids[rows] != name]
+                score = self.vectors[rows] @ query
+                if len(rows) > k:
+                    rows, score = (x[score >= np.partition(score, -k)[-k]] for x in (rows, score))
+                best = np.lexsort((self.ids[rows], -score))[:k]
+                yield self.ids[rows[best]], score[best]
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, key: str = "vec_id",
                        vector: str = "embedding", block_rows: int = 8192,
-                       query_rows: int = 8192) -> DataFrame:
+                       query_rows: int = 65536) -> DataFrame:
     """The ``k`` vectors of largest inner product found for each row where ``queries`` holds.
 
     Returns query_id, rank (from 1), vec_id and score, ties to the smaller id; a
-    row is never its own neighbour. Vectors that are null, zero, hold a null or
-    non-finite component, or are not as long as most take no part. Pivots are up
-    to 512 vectors picked by hash; every vector is indexed. Blocks and query
-    groups have bounded size, so each task holds one of either.
+    row is never its own neighbour. Of rows that repeat a key each is a candidate and,
+    if asked for, a query, whose results share one ranking. Vectors that are null,
+    zero, hold a null or non-finite component, or are not as long as most take no part.
+    Pivots are up to 256 vectors picked by hash; every vector is indexed. Queries go to
+    every block of ``block_rows`` vectors, which are copied only for each further
+    ``query_rows`` queries: blocks and groups have bounded size, and a task holds one of either.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -99,11 +101,10 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, key: st
         ids, best, scores = [np.empty(0, "i8")], [np.empty(0, "i8")], [np.empty(0)]
         if len(block) and len(group):
             index = Block(block["id"].to_numpy(), _matrix(block["vector"]), pivots.value)
-            asking = _matrix(group["vector"])
-            for own, q, near in zip(group["id"].to_numpy(), asking.astype("f8"),
-                                    _near_pivots(asking.astype("f4"), pivots.value), strict=True):
-                hits, score = index.search(own, q, near, k)
-                ids.append(np.full(len(hits), own))
+            asking = _matrix(group["vector"]).astype("f8")
+            own = group["id"].to_numpy()
+            for name, (hits, score) in zip(own, index.search(own, asking, k), strict=True):
+                ids.append(np.full(len(hits), name))
                 best.append(hits)
                 scores.append(score)
         return pa.table({"query_id": np.concatenate(ids), "vec_id": np.concatenate(best),
