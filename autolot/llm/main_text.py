@@ -1,9 +1,10 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host come from one template. A sample of each host's pages is read
-into trees and aligned by simple tree matching: nodes that most pages share, in
-the same place, are the template. Text that is the same on all of them belongs
-to it; the slots whose text varies hold the content. Elements that mark
+into trees and aligned by simple tree matching, which gives every place of the
+template the texts that stand there. The part beside which hardly any text varies is
+the content, and everything in it is kept, words that all pages share too. Around it,
+text that is the same on all pages belongs to the template. Elements that mark
 menus, notices, adverts and the like are never content, even where they vary.
 """
 
@@ -45,7 +46,12 @@ SHAPES = frozenset("area bar block bottom box buttons container content inner it
                    "section top wrap wrapper".split())
 LAYOUT = frozenset("has no with without".split())
 SPACE = re.compile(r"\s+")
-SAMPLE_PAGES, LEAST_PAGES, WIDEST = 12, 6, 64
+SAMPLE_PAGES, LEAST_PAGES = 12, 6
+#: Children matched at once: longer rows of children are aligned stretch by stretch.
+STRETCH = 64
+#: Elements that can hold a whole article, and the share of all varying text below which a part doesn't count.
+HOLDERS = frozenset("article body center div html main section td".split())
+LEAST_SHARE = 0.05
 
 
 @dataclass(slots=True)
@@ -139,12 +145,30 @@ class Slot:
     pages: int = 0
     texts: Counter = field(default_factory=Counter)
     children: list[Slot] = field(default_factory=list)
+    content: bool = False
+
+    @property
+    def constant(self) -> bool:
+        """Whether enough pages have the place, all with one text."""
+        return self.pages >= LEAST_PAGES and len(self.texts) == 1
 
 
 def align(slots: list[Slot], nodes: list[Node]) -> list[tuple[int, int]]:
-    """The largest ordered matching of template children with page children (simple
-    tree matching, one level); children beyond WIDEST repeat the last ones' slots."""
-    nodes = nodes[:WIDEST]
+    """An ordered matching of template children with page children: equal ends first, then
+    simple tree matching (one level) on what lies between, stretch by stretch."""
+    ends = min(len(slots), len(nodes))
+    head = next((i for i in range(ends) if slots[i].label != nodes[i].label), ends)
+    tail = next((i for i in range(ends - head) if slots[-1 - i].label != nodes[-1 - i].label), ends - head)
+    pairs = [(i, i) for i in range(head)]
+    for start in range(head, max(len(slots), len(nodes)) - tail, STRETCH):
+        stop = start + STRETCH
+        pairs += [(start + i, start + j) for i, j in _match(
+            slots[start:min(stop, len(slots) - tail)], nodes[start:min(stop, len(nodes) - tail)])]
+    return pairs + [(len(slots) - i, len(nodes) - i) for i in range(tail, 0, -1)]
+
+
+def _match(slots: list[Slot], nodes: list[Node]) -> list[tuple[int, int]]:
+    """The largest ordered matching of two short rows of children."""
     best = [[0] * (len(nodes) + 1) for _ in range(len(slots) + 1)]
     for i, slot in enumerate(slots):
         row, above = best[i + 1], best[i]
@@ -170,7 +194,7 @@ def learn(slot: Slot, node: Node) -> None:
         slot, node = todo.pop()
         slot.pages += 1
         slot.texts[own_text(node)] += 1
-        children = [c for c in node.children if not c.side][:WIDEST]
+        children = [c for c in node.children if not c.side]
         pairs = dict((j, i) for i, j in align(slot.children, children))
         merged, used = [], 0
         for j, child in enumerate(children):
@@ -183,8 +207,24 @@ def learn(slot: Slot, node: Node) -> None:
         slot.children = merged + slot.children[used:]
 
 
+def mark_content(root: Slot) -> None:
+    """Mark the smallest part of the template beside which hardly any text varies."""
+    order, totals = [root], {}
+    for slot in order:
+        order += slot.children
+    for slot in reversed(order):
+        own = 0 if slot.constant else sum(len(text) * n for text, n in slot.texts.items())
+        totals[id(slot)] = own + sum(totals[id(c)] for c in slot.children)
+    part, least = root, LEAST_SHARE * totals[id(root)]
+    while len(varying := [c for c in part.children if totals[id(c)] > least]) == 1:
+        if not varying[0].children or varying[0].label.split(".")[0] not in HOLDERS:
+            break
+        part = varying[0]
+    part.content = True
+
+
 def main_text(node: Node, slot: Slot | None) -> str:
-    """The page's text without side parts and without what its host's template repeats.
+    """The page's text without side parts and without what its host's template repeats around the content.
 
     Blocks are joined by a line feed; white space within a block is one space.
     """
@@ -199,6 +239,8 @@ def main_text(node: Node, slot: Slot | None) -> str:
     todo: list[tuple[Node | str | None, Slot | None]] = [(node, slot)]
     while todo:
         part, slot = todo.pop()
+        if slot is not None and slot.content:  # everything in it stays
+            slot = None
         if part is None:
             end_block()
         elif isinstance(part, str):
@@ -212,7 +254,7 @@ def main_text(node: Node, slot: Slot | None) -> str:
             children = [c for c in part.children if not c.side]
             places = {id(children[j]): slot.children[i] for i, j in align(slot.children, children)} if slot else {}
             text = own_text(part)
-            constant = slot is not None and slot.pages >= LEAST_PAGES and slot.texts[text] == slot.pages
+            constant = slot is not None and slot.constant and text in slot.texts
             todo += [(p, places.get(id(p)) if isinstance(p, Node) else None) for p in reversed(part.parts)
                      if isinstance(p, Node) or not constant]
     end_block()
@@ -220,11 +262,16 @@ def main_text(node: Node, slot: Slot | None) -> str:
 
 
 def template(samples: list[str]) -> Slot | None:
-    """The template of a host's sample pages; copies of a page count once."""
+    """The template of a host's sample pages, if enough of them differ; pages that differ in their
+    side parts only count once."""
+    trees = {main_text(tree, None): tree for tree in map(parse, sorted(set(samples)))}
+    if len(trees) < LEAST_PAGES:
+        return None
     slot = Slot("html")
-    for page in sorted(set(samples)):
-        learn(slot, parse(page))
-    return slot if slot.pages else None
+    for _, tree in sorted(trees.items(), key=lambda item: item[0]):
+        learn(slot, tree)
+    mark_content(slot)
+    return slot
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

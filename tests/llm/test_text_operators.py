@@ -133,12 +133,34 @@ def test_main_text_of_odd_pages(spark):
     found = {r.page_id: r for r in main_text.extract_main_text(
         spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert len(found) == 43
-    # "Always here" and "Share this" stand on every page: they belong to the template.
-    assert all(found[i].text == f"Title {i}\nA & b c{i}\nopen {i}" for i in range(40))
+    # "Always here" stands around the content on every page: it belongs to the template.
+    assert all(found[i].text == f"Title {i}\nA & b c{i}\nopen {i}\nShare this" for i in range(40))
     assert (found[100].text, found[101].text, found[102].text) == ("", "plain < text", "cut &am")
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+def texts_of(spark, pages):
+    rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_words_that_all_articles_share_stay(spark):
+    recipe = ("<div class=x1><a>Home</a><a>About</a></div><div class=x2><h1>Soup {0}</h1><h2>Ingredients</h2><ul>{1}</ul>"
+              "<p>Cook it for {0} minutes, then {2}.<p>Serve cold.</div><div class=x3>All rights reserved</div>")
+    rng = random.Random(3)
+    parts = [(i, [f"{prose(rng, 2)}" for _ in range(rng.choice([3, 5, 150]))], prose(rng, 9)) for i in range(40)]
+    pages = [recipe.format(i, "".join(f"<li>{x}" for x in items), end) for i, items, end in parts]
+    # Menu and footer go although nothing names them.
+    assert texts_of(spark, pages) == ["\n".join([f"Soup {i}", "Ingredients", *items, f"Cook it for {i} minutes, then {end}.",
+                                                 "Serve cold."]) for i, items, end in parts]
+
+
+def test_copies_of_one_article_with_other_adverts_keep_it(spark):
+    page = "<div class=ad>Buy {0}</div><div class=story><h1>News</h1><p>It rained.</div><aside>{0}</aside>"
+    assert set(texts_of(spark, [page.format(i) for i in range(40)])) == {"News\nIt rained."}
+
+
 @pytest.mark.parametrize("page", [
     '<body class="has-sidebar"><article>{}</article></body>', '<div class="with-sidebar"><article>{}</article></div>',
     '<body><article class="social-policy">{}</article></body>', '<div class="social"><main>{}</main></div>',
