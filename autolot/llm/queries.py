@@ -42,9 +42,20 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For each document the copy of its text that stays, through a new digest index."""
-    return exact_dedup.deduplicate(read_table(spark, base_dir, "documents"),
-                                   f"text_digests_{uuid.uuid4().hex[:12]}")
+    """For each document the copy of its text that stays: the one of the largest doc_id.
+
+    The upper half of the documents goes into a new digest index first; of the lower half
+    only texts that the index lacks are added. The index is dropped at the end.
+    """
+    index = f"text_digests_{uuid.uuid4().hex[:12]}"
+    digests = exact_dedup.digests_of(read_table(spark, base_dir, "documents"))
+    middle = digests.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    upper = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
+    for half in (digests.filter(upper), digests.filter(~upper)):
+        exact_dedup.append_new_texts(half, index)
+    kept = exact_dedup.kept_documents(digests, index)
+    spark.sql(f"DROP TABLE {index}")
+    return kept
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
