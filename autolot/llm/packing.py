@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from autolot.llm.common import staged
-from autolot.llm.tokens import byte_bpe, read_ranks
+from autolot.llm.tokens import byte_bpe, read_ranks, token_ids
 from autolot.session import ship_package
 
 PIECES = "doc_id {}, piece int, start long, length long, ids_crc32 long"
@@ -43,7 +43,7 @@ def tokenise_pieces(docs: DataFrame, vocabulary_dir: str, capacity: int = 1024,
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
             for i, value in enumerate(batch.column(1)):
-                ids = np.array(bpe.encode_ordinary(value.as_py() or "") + [end_id], "<u4")
+                ids = np.array(token_ids(bpe, value.as_py() or "") + [end_id], "<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 cuts = cuts if len(ids) > capacity else [0, len(ids)]
                 for k, (lo, hi) in enumerate(zip(cuts, cuts[1:], strict=False)):

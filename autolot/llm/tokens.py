@@ -42,6 +42,16 @@ def byte_bpe(ranks: bytes):
                              special_tokens={})
 
 
+def token_ids(bpe, text: str, mark: str = "<|endoftext|>") -> list[int]:
+    """Ids of a text. A ``mark`` within it is one id, the vocabulary's last."""
+    first, *rest = text.split(mark)
+    ids = bpe.encode_ordinary(first)
+    for part in rest:
+        ids.append(bpe.n_vocab)
+        ids += bpe.encode_ordinary(part)
+    return ids
+
+
 def scan_documents(spark: SparkSession, path: str, separator: int, id_bytes: int = 2,
                    block_ids: int = 1 << 20) -> DataFrame:
     """Every document of the flat token files under ``path``.
