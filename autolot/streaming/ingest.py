@@ -1,8 +1,8 @@
 """Structured Streaming ingest of listing items and fetches.
 
 Each micro-batch is resolved with the batch job's own operators.  What has
-arrived before is remembered in a table inside the checkpoint, one narrow row per
-item, split by run: a batch reads only the runs it touches.  An item counts once
+arrived before is remembered beside the checkpoint, one narrow row per item (see
+``seen``): a batch reads only the runs it touches.  An item counts once
 however often it is delivered, in whatever order.  A key that was exported stays
 with that item; should one with a lower ``seq`` arrive later, it is a duplicate.
 Every output of a batch goes to a folder named for its batch id with overwrite,
@@ -19,8 +19,10 @@ from autolot.operators.dedup import LISTING_KEY, first_wins
 from autolot.operators.validate import with_errors
 from autolot.plans.items import as_listing_record, json_object
 from autolot.sources.tables import read_table_stream
+from autolot.streaming.seen import SeenLog
 
-SEEN_SCHEMA = "seq long, source string, listing_id string, outcome string, batch_id long, run_id string"
+SEEN_ITEMS = "seq long, source string, listing_id string, outcome string, run_id string"
+SEEN_FETCHES = "seq long, source string, domain string, status int, run_id string"
 COUNTS = ("validated", "invalid", "duplicate", "written")
 
 
@@ -43,17 +45,12 @@ def _resolved(batch: DataFrame, batch_id: int, checkpoint: str, as_of_year: int)
     with_errors(batch, as_of_year).write.mode("overwrite").parquet(arrived)
     items = spark.read.parquet(arrived)
     runs = [r.run_id for r in items.select("run_id").distinct().collect()]
-    seen_path = f"{checkpoint}/seen"
-    if batch_id:
-        seen = (spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
-                .filter(F.col("run_id").isin(runs) & (F.col("batch_id") < batch_id)))
-    else:
-        seen = spark.createDataFrame([], SEEN_SCHEMA)
+    log = SeenLog(spark, f"{checkpoint}/seen", SEEN_ITEMS)
+    seen = log.before(batch_id, runs)
     outcomes = f"{checkpoint}/outcomes/batch_id={batch_id}"
     resolve_batch(items, seen).write.mode("overwrite").parquet(outcomes)
     resolved = spark.read.schema(items.schema.add("kept_seq", "long")).parquet(outcomes)
-    (resolved.select("seq", "source", "listing_id", "outcome", "run_id").write.mode("overwrite")
-     .partitionBy("run_id").parquet(f"{seen_path}/batch_id={batch_id}"))
+    log.add(batch_id, resolved)
     return resolved
 
 
@@ -118,29 +115,31 @@ def run_first_wins(spark: SparkSession, items: DataFrame, out_dir: str, checkpoi
 def run_response_counts(spark: SparkSession, archive: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Keep response counts per source, domain and status up to date.
 
-    Fetches are deduplicated on ``seq`` across batches (streaming state), then
-    counted in update mode; each batch's updated counts are written under its
-    batch id.
+    Every fetch counts once, by ``seq``, however often and late it is delivered. Each
+    micro-batch writes all counts as they then stand under its batch id.
     """
-    fetch_rows = (archive.filter(F.col("status").isNotNull())
-                  .select("seq", "source", fetchlog.domain("url").alias("domain"), "status")
-                  .dropDuplicates(["seq"]))
-    counts = fetch_rows.groupBy("source", "domain", "status").agg(F.count(F.lit(1)).alias("n"))
+    log = SeenLog(spark, f"{checkpoint}/seen", SEEN_FETCHES)
+    keys = ["source", "domain", "status"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{out_dir}/count_updates/batch_id={batch_id}"))
+        fetches = batch.filter(F.col("status").isNotNull()).select(
+            "seq", "source", fetchlog.domain("url").alias("domain"), "status", "run_id").dropDuplicates(["seq"])
+        runs = [r.run_id for r in fetches.select("run_id").distinct().collect()]
+        new = log.add(batch_id, fetches.join(log.before(batch_id, runs).select("seq"), "seq", "left_anti"))
+        counts = new.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        if batch_id:
+            earlier = spark.read.schema(counts.schema).parquet(f"{out_dir}/counts/batch_id={batch_id - 1}")
+            counts = counts.unionByName(earlier).groupBy(*keys).agg(F.sum("n").alias("n"))
+        counts.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run(archive, checkpoint, sink)
 
 
 def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest emitted count of each (source, domain, status)."""
-    updates = spark.read.parquet(f"{out_dir}/count_updates")
-    latest = F.max_by("n", "batch_id")
-    return updates.groupBy("source", "domain", "status").agg(latest.alias("n"))
+    """Response counts as of the last micro-batch."""
+    counts = spark.read.parquet(f"{out_dir}/counts")
+    last = counts.agg(F.max("batch_id")).first()[0]
+    return counts.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
 def item_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

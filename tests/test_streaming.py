@@ -1,12 +1,15 @@
 """Streaming ingest against the batch job, across micro-batches and a restart."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from autolot.plans.items import item_outcomes, kept_listings, run_counts
+from autolot.schema import PAGE_ARCHIVE_SCHEMA
 from autolot.sources.tables import read_table_stream
 from autolot.streaming import ingest
+from autolot.streaming.seen import SeenLog, chunks_before
 from test_items import ROWS, frame
 
 
@@ -70,3 +73,32 @@ def test_stream_leaves_tables_of_like_names_alone(spark, scratch):
              .option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start())
     query.awaitTermination()
     assert {r["domain"] for r in spark.table("like_names").collect()} == {"host_delays.parquet", "host_delays-2.parquet"}
+
+
+def test_a_batch_reads_few_chunks_that_hold_all_before():
+    for batch_id in (0, 1, 15, 16, 17, 255, 256, 300, 5000):
+        held = [n for level, number in chunks_before(batch_id) for n in range(number * 16 ** level, (number + 1) * 16 ** level)]
+        assert sorted(held) == list(range(batch_id))
+        assert len(chunks_before(batch_id)) <= 15 * 4
+
+
+def test_seen_rows_outlive_merges(spark, scratch):
+    log = SeenLog(spark, f"{scratch}/seen", "seq long, run_id string")
+    for batch_id in range(18):
+        assert {r["seq"] for r in log.before(batch_id, ["a"]).collect()} == {n for n in range(batch_id) if n % 3}
+        log.add(batch_id, spark.createDataFrame([(batch_id, "a" if batch_id % 3 else "b")], "seq long, run_id string"))
+    assert os.listdir(f"{scratch}/seen/level=1") == ["chunk=0"]
+
+
+def test_responses_count_once_in_any_order(spark, scratch):
+    t0 = dt.datetime(2024, 1, 1)
+
+    def fetch(seq, run, status):
+        return (seq, "s", run, f"https://Host.example:8/{seq}", t0, status, None, 0, False, None)
+
+    arrivals = [[fetch(5, "r1", 200), fetch(5, "r1", 200), fetch(6, "r1", None)], [fetch(1, "r1", 200), fetch(5, "r1", 200)],
+                [fetch(9, "r2", 404), fetch(1, "r1", 200)]]
+    for rows in arrivals:
+        spark.createDataFrame(rows, PAGE_ARCHIVE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/page_archive.parquet")
+        ingest.run_response_counts(spark, read_table_stream(spark, scratch, "page_archive"), f"{scratch}/out", f"{scratch}/state")
+    assert {(r["status"], r["n"]) for r in ingest.latest_counts(spark, f"{scratch}/out").collect()} == {(200, 2), (404, 1)}
