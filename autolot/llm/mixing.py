@@ -10,6 +10,9 @@ decided by a seeded hash.
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -73,25 +76,37 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
             taken[i] = min(counts[i], int(want[i] - given) // size)
             given += int(taken[i]) * size
     rest = budget - given
-    # reach[i]: bit s is set if the first i sizes can add up to s.
-    spare, within = counts - taken, (1 << (rest + 1)) - 1
-    reach, steps = [1], []
-    for i in np.flatnonzero((sizes > 0) & (sizes <= rest) & (spare > 0)).tolist():
-        if reach[-1] >> rest & 1:
-            break
-        sums, many, lot = reach[-1], int(min(spare[i], rest // sizes[i])), 1
+    spare = counts - taken
+    steps = np.flatnonzero((sizes > 0) & (sizes <= rest) & (spare > 0)).tolist()
+
+    def with_size(sums: int, i: int) -> int:
+        """``sums`` has bit s set if some documents add up to s; let those of the i-th size join them."""
+        many, lot = int(min(spare[i], rest // sizes[i])), 1
         while many:
             lot = min(lot, many)
-            sums |= (sums << lot * int(sizes[i])) & within
+            sums |= (sums << lot * int(sizes[i])) & ((1 << (rest + 1)) - 1)
             many -= lot
             lot *= 2
-        reach.append(sums)
-        steps.append(i)
-    at = reach[-1].bit_length() - 1
-    for k in range(len(steps) - 1, -1, -1):
-        while not reach[k] >> at & 1:
-            at -= int(sizes[steps[k]])
-            taken[steps[k]] += 1
+        return sums
+
+    # Only every n-th set of sums is kept; those between are worked out again on the way back.
+    every = math.isqrt(len(steps)) + 1
+    kept, sums = [], 1
+    for k, i in enumerate(steps):
+        if sums >> rest & 1:
+            steps = steps[:k]
+            break
+        if k % every == 0:
+            kept.append(sums)
+        sums = with_size(sums, i)
+    at = sums.bit_length() - 1
+    for part in range(-(-len(steps) // every) - 1, -1, -1):
+        members = steps[part * every:(part + 1) * every]
+        reach = list(accumulate(members[:-1], with_size, initial=kept[part]))
+        for i, before in zip(reversed(members), reversed(reach), strict=True):
+            while not before >> at & 1:
+                at -= int(sizes[i])
+                taken[i] += 1
     return taken
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import uuid
 from collections import Counter
 from pathlib import Path
@@ -72,7 +73,7 @@ def test_packing_keeps_every_token(spark):
 def test_budget_fit_matches_brute_force():
     rng = random.Random(3)
     for _ in range(60):
-        sizes = np.array(sorted(rng.sample(range(1, 30), 4)))
+        sizes = np.array(sorted(rng.sample(range(1, 60), rng.randrange(1, 9))))
         counts = np.array([rng.randrange(1, 4) for _ in sizes])
         budget = rng.randrange(1, int((sizes * counts).sum()))
         taken = mixing.fit_budget(sizes, counts, budget)
@@ -82,6 +83,16 @@ def test_budget_fit_matches_brute_force():
         assert (taken <= counts).all() and (sizes * taken).sum() == max(s for s in sums if s <= budget)
 
 
+def test_budget_of_very_long_documents_fits_in_little_memory():
+    rng = np.random.default_rng(3)
+    sizes = np.unique(np.r_[rng.integers(1, 100_000, 1500), 400_000])
+    tracemalloc.start()
+    taken = mixing.fit_budget(sizes * 2, np.ones(len(sizes), "i8"), int(sizes.sum()) + 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert 2 * (sizes * taken).sum() == int(sizes.sum()) // 2 * 2 and peak < 150e6
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rng = random.Random(4)
     rows = [(i, prose(rng, 5 if i < 200 else rng.randrange(1, 60)), None, ("a", "b", None, "c")[i % 4]) for i in range(600)]
