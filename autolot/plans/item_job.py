@@ -23,9 +23,9 @@ def materialize_outcomes(spark: SparkSession, items: DataFrame, out_dir: str,
     """Resolve outcomes and write them to ``<out_dir>/outcomes``; return the
     written table."""
     path = f"{out_dir.rstrip('/')}/outcomes"
-    (item_outcomes(items, as_of_year).write.mode("overwrite")
-     .partitionBy("outcome").parquet(path))
-    return spark.read.parquet(path)
+    outcomes = item_outcomes(items, as_of_year)
+    outcomes.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return spark.read.schema(outcomes.schema).parquet(path)
 
 
 def run_item_job(spark: SparkSession, items: DataFrame, runs: DataFrame, out_dir: str,
@@ -36,7 +36,8 @@ def run_item_job(spark: SparkSession, items: DataFrame, runs: DataFrame, out_dir
     outcomes = materialize_outcomes(spark, items, out_dir, as_of_year)
     kept = kept_listings(outcomes)
     write_json_lines(kept, f"{out_dir}/export")
-    write_rejects(reject_rows(outcomes), f"{out_dir}/rejects")
+    rejects = reject_rows(outcomes)
+    write_rejects(rejects, f"{out_dir}/rejects")
     metrics = run_metrics(outcomes, runs)
     write_run_metrics(metrics, f"{out_dir}/metrics")
     counts = run_counts(outcomes).drop("_last_item_at")
@@ -44,7 +45,7 @@ def run_item_job(spark: SparkSession, items: DataFrame, runs: DataFrame, out_dir
     return {
         "outcomes": outcomes,
         "kept": kept,
-        "rejects": spark.read.parquet(f"{out_dir}/rejects"),
+        "rejects": spark.read.schema(rejects.schema).parquet(f"{out_dir}/rejects"),
         "metrics": metrics,
         "counts": counts,
     }

@@ -53,10 +53,9 @@ def valid_reject_split(spark: SparkSession, base_dir: str) -> DataFrame:
 def reject_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dropped items with reasons or the winning seq, written by outcome."""
     out = job_dir(spark, "rejects")
-    outcomes = materialize_outcomes(spark, _items(spark, base_dir), out, AS_OF_YEAR)
-    write_rejects(item_ops.reject_rows(outcomes), f"{out}/rejects")
-    return spark.read.parquet(f"{out}/rejects").select("seq", "source", "run_id", "url", "listing_id", "outcome",
-                                 "errors", "kept_seq")
+    rejects = item_ops.reject_rows(materialize_outcomes(spark, _items(spark, base_dir), out, AS_OF_YEAR))
+    write_rejects(rejects, f"{out}/rejects")
+    return spark.read.schema(rejects.schema).parquet(f"{out}/rejects")
 
 
 def listing_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -180,7 +180,9 @@ def crawl_coverage_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
     cap_hit = (last.join(already, ["run_id", "next_url"], "left")
                .filter(F.col("_seen").isNull())
                .select("run_id", F.lit(True).alias("cap_hit")).distinct())
-    index_pages = numbered.groupBy("run_id").agg(F.count(F.lit(1)).alias("index_pages"))
+    # A run without pages has not even reached its seed.
+    index_pages = (numbered.join(pages.select("run_id").distinct(), "run_id", "left_semi")
+                   .groupBy("run_id").agg(F.count(F.lit(1)).alias("index_pages")))
     fetched = pages.select("run_id", without_fragment("url").alias("_u")).distinct()
     link_counts = (links.withColumn("_u", without_fragment("url"))
                    .join(fetched.withColumn("_f", F.lit(True)), ["run_id", "_u"], "left")
