@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from autolot.llm.common import staged
 from autolot.session import ship_package
 
 MARKUP = re.compile(
@@ -46,7 +47,7 @@ SHAPES = frozenset("area bar block bottom box buttons container content inner it
                    "section top wrap wrapper".split())
 LAYOUT = frozenset("has no with without".split())
 SPACE = re.compile(r"\s+")
-SAMPLE_PAGES, LEAST_PAGES = 12, 6
+SAMPLE_PAGES, LEAST_PAGES, GROUP_PAGES = 12, 6, 500
 #: Children matched at once: longer rows of children are aligned stretch by stretch.
 STRETCH = 64
 #: Elements that can hold a whole article, and the share of all varying text below which a part doesn't count.
@@ -307,23 +308,19 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[^/?#]*//([^/?#]*)", 1), F.lit("")))
     rows = pages.select(host.alias("host"), F.lit(True).alias("is_page"), F.coalesce(F.col(page), F.lit("")).alias("page"),
                         F.col(key).alias("key"), F.col(url).alias("url"))
-    sizes = rows.groupBy("host").count()
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    most = max(total // 2000, 200)
-    # Fewer than 2000 hosts can have more than a 2000th of all pages.
-    large = {r["host"]: -(-r["count"] // most) for r in sizes.filter(F.col("count") > most).collect()}
-    groups = F.lit(1)
-    if large:
-        table = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])
-        groups = F.coalesce(F.try_element_at(table, F.col("host")), F.lit(1))
+    # Only hosts with over ``GROUP_PAGES`` pages are dealt over several groups. There are few of them.
+    large = staged(rows.groupBy("host").count().filter(F.col("count") > GROUP_PAGES).select(
+        "host", F.ceil(F.col("count") / GROUP_PAGES).cast("int").alias("groups")), "page-hosts")
+    groups = F.coalesce("groups", F.lit(1))
     draw = F.xxhash64("url", "page")
     samples = (rows.groupBy("host", F.pmod(draw, F.lit(SAMPLE_PAGES)).alias("place"))
-               .agg(F.min(F.struct(draw.alias("draw"), "page")).alias("one"))
+               .agg(F.min(F.struct(draw.alias("draw"), "page")).alias("one")).join(large, "host", "left")
                .select("host", F.lit(False).alias("is_page"), F.col("one.page").alias("page"),
                        F.lit(None).cast(rows.schema["key"].dataType).alias("key"),
                        F.lit(None).cast("string").alias("url"),
                        F.explode(F.sequence(F.lit(0), groups - 1)).alias("group")))
-    dealt = (rows.withColumn("group", F.pmod(draw, groups).cast("int")).unionByName(samples)
+    dealt = (rows.join(large, "host", "left").withColumn("group", F.pmod(draw, groups).cast("int")).drop("groups")
+             .unionByName(samples)
              .repartition("host", "group").sortWithinPartitions("host", "group", "is_page"))
     kind = rows.schema["key"].dataType.simpleString()
     return (dealt.select("host", "is_page", "page", "key", "url")
