@@ -30,7 +30,9 @@ def append_new_texts(digests: DataFrame, index: str, buckets: int = 64) -> None:
     batch = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
     if spark.catalog.tableExists(index):
         batch = batch.join(spark.table(index).hint("merge"), "digest", "left_anti")
-    (batch.repartition(buckets, "digest").write.mode("append").format("parquet")
+    # Dealt by bucket, so that each bucket gets one file a batch whatever the number of tasks.
+    bucket = F.pmod(F.hash("digest"), F.lit(buckets))
+    (batch.repartition(buckets, bucket).write.mode("append").format("parquet")
      .bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index))
 
 
