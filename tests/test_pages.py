@@ -1,10 +1,13 @@
 """HTML extraction, pagination and link discovery on made-up archived pages."""
 
 import datetime as dt
+import tracemalloc
+
+import pyarrow as pa
 
 from autolot.functions.html import page_features
 from autolot.plans.page_queries import discover_links
-from autolot.operators.pages import usable_page_features
+from autolot.operators.pages import _extract_batches, usable_page_features
 from autolot.schema import CRAWL_RUNS_SCHEMA, PAGE_ARCHIVE_SCHEMA
 
 # A made-up detail page: an unclosed li, a linked make, a condition span, seller box.
@@ -97,3 +100,21 @@ def test_pagination_cycles_caps_and_empty_pages(spark):
         ("B", f"{site}/fr/occasion/y/1", 1),
         ("B", f"{site}/fr/occasion/y/2", 2),
     ]
+
+
+def test_memory_of_extraction_does_not_grow_with_the_batch():
+    def extracted(n):
+        batch = pa.RecordBatch.from_pydict({
+            "seq": list(range(n)), "source": ["Voitures_tn"] * n, "run_id": ["A"] * n,
+            "url": [f"https://w.example/{i}" for i in range(n)],
+            "fetched_at": pa.array([dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)] * n, pa.timestamp("us", "UTC")),
+            "body": [DETAIL.encode()] * n, "seed_url": ["https://w.example/fr"] * n})
+        tracemalloc.start()
+        seqs = [seq for out in _extract_batches({}, False)([batch]) for seq in out.column("seq").to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert seqs == list(range(n))
+        return peak
+
+    extracted(1)
+    assert extracted(2100) < 1.5 * extracted(300)
