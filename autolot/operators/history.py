@@ -63,13 +63,17 @@ def merge_versions(state: DataFrame | None, kept: DataFrame) -> DataFrame:
         "changed", F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))))
     starts = F.col("version").isNotNull() | F.col("before").isNull() | (F.size("changed") > 0)
     # An open version comes first of its listing's rows and brings its number with it.
-    numbered = compared.withColumn("number", F.sum(F.when(starts, F.coalesce("version", F.lit(1).cast("long")))).over(runs))
-    first = F.min_by(F.struct("fields", "changed"), "valid_from_run")
-    versions = numbered.groupBy(*LISTING, F.col("number").alias("version")).agg(
-        F.min("valid_from_run").alias("valid_from_run"), F.sum("runs_seen").alias("runs_seen"), first.alias("first"))
-    following = F.lead("valid_from_run").over(Window.partitionBy(*LISTING).orderBy("version"))
-    return versions.withColumn("valid_to_run", following).select(
-        *LISTING, "version", "valid_from_run", "valid_to_run", "runs_seen", "first.*",
+    # All windows share one order, so that the wide rows are sorted once.
+    numbered = compared.select(
+        *LISTING, "valid_from_run", "fields", "changed", starts.alias("starts"),
+        F.sum(F.when(starts, F.coalesce("version", F.lit(1).cast("long")))).over(runs).alias("version"),
+        (F.sum("runs_seen").over(runs) - F.col("runs_seen")).alias("seen_before"),
+        F.sum("runs_seen").over(runs.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("seen_in_all"))
+    versions = numbered.filter("starts").withColumns({
+        "valid_to_run": F.lead("valid_from_run").over(runs),
+        "runs_seen": F.coalesce(F.lead("seen_before").over(runs), "seen_in_all") - F.col("seen_before")})
+    return versions.select(
+        *LISTING, "version", "valid_from_run", "valid_to_run", "runs_seen", "fields", "changed",
         F.col("valid_to_run").isNotNull().alias("final"))
 
 

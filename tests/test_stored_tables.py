@@ -64,6 +64,13 @@ def test_versions_are_the_same_run_by_run_at_once_and_again(spark, scratch):
         apply_runs(older, f"{scratch}/steps", history.merge_versions, in_order=True)
 
 
+def test_versions_sort_the_wide_rows_once(spark):
+    kept = kept_rows(frame(spark, sightings()))
+    merged = history.merge_versions(None, spark.createDataFrame(kept.collect(), kept.schema))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "SortAggregate" not in plan
+
+
 def test_current_state_in_any_order_of_runs(spark, scratch):
     kept = kept_rows(frame(spark, sightings(4)))
     at_once = sorted(map(tuple, history.current_listings(kept).collect()))
